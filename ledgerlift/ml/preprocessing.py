@@ -31,15 +31,20 @@ def fit_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float]:
 
 
 def fit_standardizer(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float, float]]:
-    """``{column: (mean, std, scale)}`` with the population deviation; scale 1 for constants."""
+    """``{column: (mean, std, scale)}`` with the population deviation; scale 1 for constants.
+
+    Computed in long form, one ``(column, value)`` row per cell and a small
+    grouped aggregate, so the cost does not depend on one wide aggregate
+    buffer per column.
+    """
     if not cols:
         return {}
-    row = train.agg(
-        *[e for i, c in enumerate(cols) for e in (F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}"))]
-    ).first()
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])
+    rows = train.select(F.inline(pairs)).groupBy("k").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    found = {r["k"]: (r["m"], r["s"]) for r in rows}
     out = {}
-    for i, c in enumerate(cols):
-        mean, std = row[f"m{i}"], row[f"s{i}"]
+    for c in cols:
+        mean, std = found.get(c, (None, None))
         mean = 0.0 if mean is None else float(mean)
         std = 0.0 if std is None else float(std)
         out[c] = (mean, std, std if std > 0 else 1.0)

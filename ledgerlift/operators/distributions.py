@@ -32,7 +32,7 @@ def _bin_index(v: Column, lo: Column, hi: Column, step: Column, bins: Column) ->
 
 
 def bin_parameters(long: DataFrame, keys: Sequence[str], bins: Column | int) -> DataFrame:
-    """``(keys..., bins, lo, hi, step, n)``: min to max, widened by 0.5 each way when constant."""
+    """``(keys..., _nb, lo, hi, step, n)``: min to max, widened by 0.5 each way when constant."""
     bins_c = F.lit(bins) if isinstance(bins, int) else bins
     stats = long.groupBy(*keys).agg(
         F.min("value").alias("vmin"), F.max("value").alias("vmax"), F.count(F.lit(1)).alias("n"),
@@ -43,7 +43,7 @@ def bin_parameters(long: DataFrame, keys: Sequence[str], bins: Column | int) ->
     lo = F.when(same, F.col("vmin") - 0.5).otherwise(F.col("vmin"))
     hi = F.when(same, F.col("vmax") + 0.5).otherwise(F.col("vmax"))
     return stats.select(
-        *keys, nb.cast("int").alias("bins"), lo.alias("lo"), hi.alias("hi"),
+        *keys, nb.cast("int").alias("_nb"), lo.alias("lo"), hi.alias("hi"),
         ((hi - lo) / nb).alias("step"), "n",
     )
 
@@ -57,19 +57,19 @@ def histogram_long(long: DataFrame, keys: Sequence[str], bins: int | Column) ->
     keys = list(keys)
     vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     params = bin_parameters(vals, keys, bins)
-    idx = _bin_index(F.col("value"), F.col("lo"), F.col("hi"), F.col("step"), F.col("bins"))
+    idx = _bin_index(F.col("value"), F.col("lo"), F.col("hi"), F.col("step"), F.col("_nb"))
     counts = (
-        vals.join(F.broadcast(params.select(*keys, "bins", "lo", "hi", "step")), keys)
+        vals.select(*keys, "value").join(F.broadcast(params.select(*keys, "_nb", "lo", "hi", "step")), keys)
         .groupBy(*keys, idx.alias("bin"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     k = F.col("bin")
-    grid = params.select(*keys, "bins", "lo", "hi", "step", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    grid = params.select(*keys, "_nb", "lo", "hi", "step", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin"))
     grid = grid.select(
         *keys,
         k.alias("bin"),
         (F.col("lo") + (k - 1).cast("double") * F.col("step")).alias("lower"),
-        F.when(k == F.col("bins"), F.col("hi")).otherwise(F.col("lo") + k.cast("double") * F.col("step")).alias("upper"),
+        F.when(k == F.col("_nb"), F.col("hi")).otherwise(F.col("lo") + k.cast("double") * F.col("step")).alias("upper"),
     )
     return grid.join(counts, keys + ["bin"], "left").select(
         *keys, F.col("bin").cast("int").alias("bin"), "lower", "upper",

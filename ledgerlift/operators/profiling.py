@@ -82,35 +82,18 @@ def top_missing_columns(df: DataFrame, table_name: str, k: int = 10) -> DataFram
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per numeric column."""
+    """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
+
+    Long form: one ``(column, value)`` row per non-NULL cell, grouped by
+    column, so a wide table costs one small aggregate, not one buffer per
+    column and statistic.
+    """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    agg = df.agg(
-        *[
-            e
-            for i, c in enumerate(cols)
-            for e in (
-                F.count(c).alias(f"n{i}"),
-                F.avg(F.col(c).cast("double")).alias(f"a{i}"),
-                F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"),
-                F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-                F.max(F.col(c).cast("double")).alias(f"hi{i}"),
-            )
-        ]
-    )
-    basic = _rows(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"a{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-                F.lit(i).alias("_pos"),
-            )
-            for i, c in enumerate(cols)
-        ],
+    long = long_values(df, cols)
+    v = F.col("value")
+    basic = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
     )
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     qw = q.groupBy("column_name").agg(
@@ -118,8 +101,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("q50"),
         F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q75"),
     )
-    return basic.join(qw, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    grid = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return grid.join(basic, "column_name", "left").join(qw, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+        "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 
 
@@ -287,29 +272,20 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str, k: float = 1.5) -> Da
 
 
 def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    exprs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        exprs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
+    """Co-moments of each column pair over rows where both are present, in long form."""
+    cells = F.array(
+        *[
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
         ]
-    agg = df.agg(*exprs)
-    return _rows(
-        agg,
-        [
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"n{i}").cast("long").alias("n_pairs"),
-                F.col(f"sxx{i}").alias("sxx"),
-                F.col(f"syy{i}").alias("syy"),
-                F.col(f"sxy{i}").alias("sxy"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ],
+    )
+    x, y = F.col("x"), F.col("y")
+    return df.select(F.inline(cells)).groupBy("col_a", "col_b").agg(
+        F.regr_count(y, x).cast("long").alias("n_pairs"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
     )
 
 
@@ -362,30 +338,15 @@ def top_correlated_pairs(corr: DataFrame, cols: Sequence[str], k: int = 15) -> D
 
 
 def label_correlation(df: DataFrame, features: Mapping[str, Column], label: str) -> DataFrame:
-    """``(feature, r, n)``: Pearson r of each feature expression with the label."""
-    items = list(features.items())
-    y = F.col(label).cast("double")
-    exprs = []
-    for i, (_, e) in enumerate(items):
-        x = e.cast("double")
-        exprs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-        ]
-    agg = df.agg(*exprs)
-    return _rows(
-        agg,
-        [
-            F.struct(
-                F.lit(name).alias("feature"),
-                pearson(F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}")).alias("r"),
-                F.col(f"n{i}").cast("long").alias("n"),
-            )
-            for i, (name, _) in enumerate(items)
-        ],
+    """``(feature, r, n)``: Pearson r of each feature expression with the label, in long form."""
+    cells = F.array(*[F.struct(F.lit(name).alias("feature"), e.cast("double").alias("x")) for name, e in features.items()])
+    long = df.select(F.col(label).cast("double").alias("y"), F.inline(cells))
+    x, y = F.col("x"), F.col("y")
+    stats = long.groupBy("feature").agg(
+        F.regr_count(y, x).cast("long").alias("n"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
     )
+    return stats.select("feature", pearson(F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"), "n")
 
 
 def top_by_abs(df: DataFrame, value: str, name: str, k: int) -> DataFrame:
