@@ -116,7 +116,7 @@ def index_categoricals(df: DataFrame, vocab: Vocabulary, with_metadata: bool = T
     """Replace each vocabulary column, in place, by its integer category index."""
     exprs = {}
     for c, expr, k in index_columns(vocab):
-        exprs[c] = expr.alias(c, metadata=nominal_metadata(c, k)) if with_metadata else expr
+        exprs[c] = expr.alias(c, metadata=nominal_metadata(c, k)) if with_metadata else expr.alias(c)
     return df.select(*[exprs.get(c, F.col(c)) for c in df.columns])
 
 
