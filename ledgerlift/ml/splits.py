@@ -35,7 +35,7 @@ def class_ranks(df: DataFrame, key: str, label: str, seed: int, salt: str) -> Da
     return ranked.withColumn("_rank", F.col("_off") + F.row_number().over(inside) - 1).drop("_h", "_b", "_off")
 
 
-def test_quotas(class_counts: dict, test_size: float) -> dict:
+def holdout_quotas(class_counts: dict, test_size: float) -> dict:
     """Test rows per class: ``T = ceil(test_size * n)`` shared by largest remainder.
 
     Each class gets ``floor(T * n_c / n)``; the remaining units go to the
@@ -58,7 +58,7 @@ def stratified_split(
 ) -> DataFrame:
     """``df`` with a boolean ``is_test`` column; class shares are kept in both parts."""
     counts = {r[label]: int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_size)
+    quotas = holdout_quotas(counts, test_size)
     ranked = class_ranks(df, key, label, seed, "split")
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
     return ranked.withColumn("is_test", F.col("_rank") < quota[F.col(label)]).drop("_rank")
