@@ -43,7 +43,7 @@ def _shape(df: DataFrame, name: str) -> DataFrame:
     return melt(counts.select(F.lit(name).alias("table"), "*"), "shape", ["table"], ["n_rows", "n_columns"])
 
 
-def _histogram(df: DataFrame, value, name: str, bins: int, where=None) -> DataFrame:
+def _histogram(df: DataFrame, value, name: str, bins, where=None) -> DataFrame:
     h = dist.histogram(df, value, bins, where)
     return melt(h, f"histogram:{name}", ["bin"], ["lower", "upper", "n"])
 
@@ -68,7 +68,7 @@ def application_eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         melt(profiles.large_amount_share(spark, tables_dir), "large_amounts", ["column_name"], ["limit", "n_above", "pct_above"]),
         melt(profiles.target_rate_by_cohort(spark, tables_dir), "cohorts", ["cohort", "TARGET"], ["n", "pct"]),
         melt(profiles.amount_quantiles(spark, tables_dir), "amount_quantiles", ["column_name", "q"], ["value"]),
-        _histogram(app, F.col("AMT_CREDIT"), "AMT_CREDIT", 50),
+        _histogram(app, F.col("AMT_CREDIT"), "AMT_CREDIT", "auto"),
         _histogram(app, F.col("DAYS_BIRTH") / F.lit(-365.0), "AGE_YEARS", 30),
         _histogram(app, -F.col("DAYS_EMPLOYED").cast("double"), "DAYS_EMPLOYED", 30, where=employed),
         melt(profiles.box_stats(spark, tables_dir), "box", ["column_name", "TARGET"],

@@ -7,11 +7,14 @@ broadcast; counts are pre-aggregated map-side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import quantile_lookup
+
 
 def _bin_index(v: Column, lo: Column, hi: Column, step: Column, bins: Column) -> Column:
     """1-based equal-width bin of ``v``: ``[edge_k, edge_k+1)``, the last bin closed.
@@ -77,11 +80,42 @@ def histogram_long(long: DataFrame, keys: Sequence[str], bins: int | Column) ->
     )
 
 
-def histogram(df: DataFrame, column: Column | str, bins: int, where: Column | None = None) -> DataFrame:
-    """Histogram of one column: ``(bin, lower, upper, n)``."""
+def auto_bin_count(n: int, lo: float, hi: float, iqr: float) -> int:
+    """Number of equal-width bins by the automatic rule.
+
+    Width is the smaller of the Sturges width and the Freedman-Diaconis
+    width, the latter not below half the square-root-rule width; a range of
+    zero gives one bin.
+    """
+    span = hi - lo
+    if n <= 0 or span <= 0:
+        return 1
+    sturges = span / (math.log2(n) + 1.0)
+    fd = 2.0 * iqr * n ** (-1.0 / 3.0)
+    sqrt_rule = span / math.sqrt(n)
+    width = min(max(fd, sqrt_rule / 2.0), sturges)
+    return max(1, int(math.ceil(span / width))) if width > 0 else 1
+
+
+def histogram(
+    df: DataFrame, column: Column | str, bins: int | str, where: Column | None = None
+) -> DataFrame:
+    """Histogram of one column: ``(bin, lower, upper, n)``.
+
+    ``bins`` is a count or ``"auto"`` (:func:`auto_bin_count`, from one
+    aggregate of count, range and exact quartiles).
+    """
     src = df if where is None else df.where(where)
     value = F.col(column) if isinstance(column, str) else column
     long = src.select(value.cast("double").alias("value"))
+    if bins == "auto":
+        vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        stats = vals.agg(F.count(F.lit(1)), F.min("value"), F.max("value")).first()
+        if not stats[0]:
+            bins = 1
+        else:
+            q = quantile_lookup(vals, ["value"], [0.25, 0.75])
+            bins = auto_bin_count(int(stats[0]), stats[1], stats[2], q[("value", 0.75)] - q[("value", 0.25)])
     return histogram_long(long.withColumn("_h", F.lit(0)), ["_h"], bins).drop("_h")
 
 

@@ -142,7 +142,9 @@ def history_status_stream(history: DataFrame, bureau: DataFrame) -> tuple[DataFr
     Orphan rows (credit missing from ``bureau``) are split off by a
     stream-static anti-join and never reach the state.
     """
-    keys = bureau.select(CREDIT_KEY).where(F.col(CREDIT_KEY).isNotNull()).distinct()
+    # The static side is re-evaluated for every micro-batch unless kept, so
+    # the distinct key set is computed once and held.
+    keys = bureau.select(CREDIT_KEY).where(F.col(CREDIT_KEY).isNotNull()).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     rows = history.where(F.col(CREDIT_KEY).isNotNull())
     kept = rows.join(keys, CREDIT_KEY, "left_semi")
     orphans = rows.join(keys, CREDIT_KEY, "left_anti")
