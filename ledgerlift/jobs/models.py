@@ -116,14 +116,18 @@ def gradient_boosting_baseline(spark: SparkSession, tables_dir: str) -> DataFram
     return _holdout_job(spark, tables_dir, "gradient_boosting")
 
 
-def weighted_boosting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boosted trees on unfilled numerics and category indices, with subsampling and a positive weight."""
-    return _holdout_job(spark, tables_dir, "xgboost")
+def weighted_boosting_model(spark: SparkSession, tables_dir: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+    """Boosted trees on unfilled numerics and category indices, with subsampling and a positive weight.
 
+    ``params`` overrides the defaults (100 trees, depth 5, rate 0.1, row and
+    column sampling 0.8, positive weight 1) within the ``xgboost`` search space.
+    """
+    return _holdout_job(spark, tables_dir, "xgboost", {**tuning.BASELINE_PARAMS["xgboost"], **(params or {})})
 
-def leaf_limited_boosting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As the weighted boosting model, under a budget of 31 leaves per tree."""
-    return _holdout_job(spark, tables_dir, "lightgbm")
+
+def leaf_limited_boosting_model(spark: SparkSession, tables_dir: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+    """As the weighted boosting model, under a budget of leaves per tree (31 by default)."""
+    return _holdout_job(spark, tables_dir, "lightgbm", {**tuning.BASELINE_PARAMS["lightgbm"], **(params or {})})
 
 
 def score_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
