@@ -9,6 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEYS = ("spark.checkpoint.dir",)
 
+# Session settings that suit these jobs. The client rollups are single hash
+# aggregates with a few hundred output columns; Spark turns whole-stage code
+# generation off above ``spark.sql.codegen.maxFields`` (100 by default), which
+# roughly halves their throughput, so the limit is raised. Spark still falls
+# back per stage when a generated method grows too large to JIT-compile.
+# Adaptive execution re-plans joins from actual sizes, coalesces small
+# shuffle partitions and splits skewed ones.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.maxFields": "1000",
+}
+
+
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with :data:`RECOMMENDED_CONF` applied."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for tables this library writes.
