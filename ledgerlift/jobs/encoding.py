@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import sanitize_name_column, string_columns, unique_clean_names
-from ..operators.encoding import fit_vocabulary, index_categoricals as index_of, one_hot, vocabulary_table
+from ..operators.encoding import fit_vocabulary, index_categoricals as index_of, one_hot, split_label, vocabulary_table
 from ..operators.filtering import drop_sparse_columns
 from ..sources.tables import SCHEMAS
 from .common import table
@@ -109,7 +109,7 @@ def prepare_features(
         out = out.toDF(*unique_clean_names(out.columns))
     else:
         out = index_of(src, vocab)
-    return out, [c for c in out.columns if c not in (key, label)]
+    return split_label(out, label, key)
 
 
 def prepare_application_features(spark: SparkSession, tables_dir: str) -> DataFrame:

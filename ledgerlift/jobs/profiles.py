@@ -19,6 +19,7 @@ from ..functions.columns import numeric_columns, string_columns
 from ..ml.evaluation import roc_auc
 from ..operators import distributions as dist
 from ..operators import profiling as prof
+from ..operators.aggregation import group_size_stats
 from ..operators.quantiles import approx_quantiles, exact_quantiles, long_values, quantile_lookup
 from ..operators.relations import key_overlap
 from ..plans import previous as prv
@@ -514,22 +515,8 @@ FROM c
 
 def credits_per_client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the number of external credits per client."""
-    bureau = table(spark, tables_dir, "bureau")
-    per_client = bureau.groupBy("SK_ID_CURR").agg(F.count(F.lit(1)).alias("k"))
-    basic = per_client.agg(
-        F.count(F.lit(1)).alias("n_clients"), F.avg("k").alias("mean"), F.stddev_samp("k").alias("std"),
-        F.min("k").alias("min"), F.max("k").alias("max"),
-    )
-    q = exact_quantiles(per_client, ["k"], [0.25, 0.5, 0.75]).groupBy().agg(
-        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q25"),
-        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q75"),
-    )
-    # Both sides are one-row aggregates, joined on a constant key.
-    one = F.lit(1).alias("_one")
-    return basic.select("*", one).join(q.select("*", one), "_one").select(
-        "n_clients", "mean", "std", "min", "q25", "median", "q75", "max"
-    )
+    stats = group_size_stats(table(spark, tables_dir, "bureau"), ["SK_ID_CURR"])
+    return stats.withColumnRenamed("n_groups", "n_clients")
 
 
 # ------------------------------------------------------------ key coverage

@@ -89,6 +89,16 @@ def one_hot(
     return df.select(*kept, *[e.alias(n) for n, e in inds])
 
 
+def one_hot_observed(df: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """One-hot indicators of observed levels only: a missing value gives all zeros."""
+    return one_hot(df, vocab, null_level=False)
+
+
+def split_label(df: DataFrame, label: str = "TARGET", key: str | None = None) -> tuple[DataFrame, list[str]]:
+    """The frame with the label kept beside the features, and the feature names (neither key nor label)."""
+    return df, [c for c in df.columns if c not in (key, label)]
+
+
 def index_columns(vocab: Vocabulary) -> list[tuple[str, Column, int]]:
     """``(column, index expression, number of categories)`` per vocabulary column.
 
