@@ -116,8 +116,8 @@ class FittedPreprocessor:
             cols += [(n, e.cast("double")) for n, e in one_hot_columns(self.vocab, null_level=True)]
         return cols
 
-    def features(self, df: DataFrame) -> DataFrame:
-        """Key, label and the feature columns (safe names), all non-NULL doubles."""
+    def features(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Key, label, ``keep`` and the feature columns (safe names), all non-NULL doubles."""
         spec = self.spec
         cats = {f"{c}__idx": k for c, _, k in index_columns(self.vocab)} if self.family in NATIVE_CATEGORY_FAMILIES else {}
         cols = []
@@ -129,13 +129,13 @@ class FittedPreprocessor:
                 cols.append(expr.alias(name, metadata=nominal_metadata(name, cats[raw])))
             else:
                 cols.append(expr.alias(name))
-        return df.select(spec.key, spec.label, *cols)
+        return df.select(spec.key, spec.label, *keep, *cols)
 
-    def transform(self, df: DataFrame, vector: str = "features") -> DataFrame:
-        """Key, label and one assembled feature vector."""
-        feats = self.features(df)
+    def transform(self, df: DataFrame, vector: str = "features", keep: Sequence[str] = ()) -> DataFrame:
+        """Key, label, ``keep`` and one assembled feature vector."""
+        feats = self.features(df, keep)
         asm = VectorAssembler(inputCols=list(self.feature_names), outputCol=vector, handleInvalid="error")
-        return asm.transform(feats).select(self.spec.key, self.spec.label, vector)
+        return asm.transform(feats).select(self.spec.key, self.spec.label, *keep, vector)
 
 
 def fit_preprocessor(

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ..operators.encoding import Vocabulary
 from ..session import materialize, run_folder
-from .evaluation import auc_value
+from .evaluation import auc_value, roc_auc
 from .models import FittedModel, fit_model
 from .preprocessing import FAMILIES, FeatureSpec, FittedPreprocessor, fit_preprocessor
 from .splits import stratified_folds, stratified_split
@@ -271,14 +271,19 @@ def fit_and_evaluate(
     train: DataFrame, test: DataFrame, spec: FeatureSpec, family: str, params: Mapping[str, Any],
     vocab: Vocabulary | None = None, scale: bool | None = None,
 ) -> HoldoutResult:
-    """Fit preprocessing and model on training rows; exact AUC on both parts."""
+    """Fit preprocessing and model on training rows; exact AUC on both parts.
+
+    Both parts are scored in one pass over their union, tagged by part, and
+    one grouped AUC computation serves both.
+    """
     pre = fit_preprocessor(train, spec, family, scale=scale, vocab=vocab)
     model = fit_model(pre, train, family, params)
-    train_pred = model.predict(train)
-    test_pred = model.predict(test)
+    both = train.withColumn("_part", F.lit(0)).unionByName(test.withColumn("_part", F.lit(1)))
+    sizes = {r["_part"]: r["n"] for r in both.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = model.predict(both, keep=["_part"])
+    aucs = {r["_part"]: r["auc"] for r in roc_auc(scored, "prob_default", spec.label, by=["_part"]).collect()}
     return HoldoutResult(
-        family, dict(params), model, train.count(), test.count(),
-        auc_value(train_pred, "prob_default", spec.label), auc_value(test_pred, "prob_default", spec.label),
+        family, dict(params), model, sizes.get(0, 0), sizes.get(1, 0), aucs.get(0), aucs.get(1),
         len(pre.feature_names),
     )
 
