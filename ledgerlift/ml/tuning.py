@@ -255,6 +255,18 @@ def holdout(
     return split, split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
+def holdout_scores(
+    model: FittedModel, train: DataFrame, test: DataFrame
+) -> tuple[int, int, float | None, float | None]:
+    """``(n_train, n_test, train_auc, test_auc)`` from one scoring pass over both parts."""
+    label = model.pre.spec.label
+    both = train.withColumn("_part", F.lit(0)).unionByName(test.withColumn("_part", F.lit(1)))
+    sizes = {r["_part"]: r["n"] for r in both.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = model.predict(both, keep=["_part"])
+    aucs = {r["_part"]: r["auc"] for r in roc_auc(scored, "prob_default", label, by=["_part"]).collect()}
+    return sizes.get(0, 0), sizes.get(1, 0), aucs.get(0), aucs.get(1)
+
+
 @dataclass
 class HoldoutResult:
     family: str
@@ -278,14 +290,8 @@ def fit_and_evaluate(
     """
     pre = fit_preprocessor(train, spec, family, scale=scale, vocab=vocab)
     model = fit_model(pre, train, family, params)
-    both = train.withColumn("_part", F.lit(0)).unionByName(test.withColumn("_part", F.lit(1)))
-    sizes = {r["_part"]: r["n"] for r in both.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    scored = model.predict(both, keep=["_part"])
-    aucs = {r["_part"]: r["auc"] for r in roc_auc(scored, "prob_default", spec.label, by=["_part"]).collect()}
-    return HoldoutResult(
-        family, dict(params), model, sizes.get(0, 0), sizes.get(1, 0), aucs.get(0), aucs.get(1),
-        len(pre.feature_names),
-    )
+    n_train, n_test, train_auc, test_auc = holdout_scores(model, train, test)
+    return HoldoutResult(family, dict(params), model, n_train, n_test, train_auc, test_auc, len(pre.feature_names))
 
 
 def refit_best(train: DataFrame, spec: FeatureSpec, result: SearchResult, vocab: Vocabulary | None = None) -> FittedModel:
@@ -326,9 +332,5 @@ def tune_and_evaluate(
     result = search_hyperparameters(spark, train, spec, family, n_trials, n_folds, timeout, seed, parallelism, vocab=vocab)
     best = result.best()
     model = refit_best(train, spec, result, vocab=vocab)
-    return TuneResult(
-        family, result, best["params"], best["cv_auc"], model,
-        auc_value(model.predict(train), "prob_default", spec.label),
-        auc_value(model.predict(test), "prob_default", spec.label),
-        train.count(), test.count(),
-    )
+    n_train, n_test, train_auc, test_auc = holdout_scores(model, train, test)
+    return TuneResult(family, result, best["params"], best["cv_auc"], model, train_auc, test_auc, n_train, n_test)
