@@ -43,11 +43,11 @@ class Node:
         return self.first + (self.last - self.first + 1) // 2
 
 
-def _of_node(nodes: list[Node], value, kind: str) -> Column:
-    """``value`` of the node that a point is in, looked up in one literal array."""
+def _of_node(nodes: list[Node], value, kind: str, other: int = 0) -> Column:
+    """``value`` of the node that a point is in, looked up in one literal array; ``other`` for nodes not listed."""
     by = {n.first: value(n) for n in nodes}
-    listed = ", ".join(repr(by.get(i, 0)) for i in range(max(by) + 1))
-    return F.expr(f"cast(element_at(array({listed}), node + 1) as {kind})")
+    listed = ", ".join(repr(by.get(i, other)) for i in range(max(by) + 1))
+    return F.expr(f"cast(coalesce(try_element_at(array({listed}), node + 1), {other}) as {kind})")
 
 
 def _rank(heavy_first: Column) -> Column:
@@ -100,7 +100,7 @@ def _cut(found: DataFrame, nodes: list[Node], dimensions: int) -> DataFrame:
         node.dimension = max(range(dimensions), key=lambda d: (span[2 * d + 1] - span[2 * d]) / full[d])
         node.wanted = node.size * (node.middle - node.first) / (node.last - node.first + 1)
 
-    at = F.element_at("place", _of_node(nodes, lambda n: n.dimension + 1, "int"))
+    at = F.element_at("place", _of_node(nodes, lambda n: n.dimension + 1, "int", 1))
     whole = found.where(F.col("node").isin([n.first for n in nodes])).withColumn("at", at)
     heavy = F.sum(F.when(F.col("heavy"), F.col("size")).otherwise(0))
     cells = (whole.groupBy("node", "at").agg(F.sum("size").alias("size"), heavy.alias("heavy"))
