@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import keyed_texts, read_corpus_table, same, stage
+from .bitmaps import bitmap_of, may_hold
+from .common import keyed_texts, read_corpus_table, stage
 from .components import connected_components
 from .shingles import _PLACES, mixed, word_hashes
 
@@ -72,6 +75,11 @@ def _shingled(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
                 yield rows[:count][whole], start[:count][whole], mixed(total)[whole]
 
 
+def _content_names(shingles: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles))))
+    return mixed(sums[at + length] - sums[at])
+
+
 def _paragraphs(bands: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.random.default_rng(8).integers(1, 1 << 63, bands * ROWS_A_BAND, dtype=np.uint64)
@@ -80,34 +88,44 @@ def _paragraphs(bands: int, length: int):
                 at = paragraph_starts(shingles, rows, length)
                 if not len(at):
                     continue
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles))))
                 least = [_sliding(mixed(shingles ^ s), length, np.minimum)[at] for s in seeds]
                 keys = np.stack([mixed(sum(h * _PLACES[i] for i, h in enumerate(least[b * ROWS_A_BAND : (b + 1) * ROWS_A_BAND])))
                                  + np.uint64(b) for b in range(bands)], axis=1)
                 origin = pa.array(rows[at])
                 yield pa.record_batch(
                     [batch.column("doc").take(origin), batch.column("row").take(origin), pa.array(words[at].astype(np.int32)),
-                     pa.array((sums[at + length] - sums[at]).view(np.int64)),
+                     pa.array(_content_names(shingles, at, length).view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))],
                     names=["doc", "row", "start", "content", "bands"])
 
     return run
 
 
-def _contents(length: int):
-    """Shingles of the paragraphs asked for."""
+def _contents(bitmap: Broadcast, length: int):
+    """Shingles of the paragraphs whose content the bitmap may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("wanted").to_pylist()
-            for rows, words, shingles in _shingled(batch.column("text")):
-                ids, sets = [], []
-                for row in np.unique(rows):
-                    first = np.searchsorted(rows, row)
-                    for want in wanted[row]:
-                        ids.append(want["content"])
-                        sets.append(np.unique(shingles[first + want["start"] : first + want["start"] + length]).view(np.int64))
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["content", "shingles"])
+            for rows, _, shingles in _shingled(batch.column("text")):
+                at = paragraph_starts(shingles, rows, length)
+                names, first = np.unique(_content_names(shingles, at, length), return_index=True)
+                asked = may_hold(bitmap.value, names)
+                sets = [np.unique(shingles[i : i + length]).view(np.int64) for i in at[first[asked]]]
+                yield pa.record_batch([pa.array(names[asked].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))],
+                                      names=["content", "shingles"])
+
+    return run
+
+
+def _colliding(bitmap: Broadcast):
+    """Content and band of each band that the bitmap may hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands")
+            keys, origin = bands.flatten().to_numpy(), pc.list_parent_indices(bands)
+            kept = pa.array(may_hold(bitmap.value, keys))
+            yield pa.record_batch([batch.column("content").take(origin.filter(kept)), pa.array(keys).filter(kept)], names=["content", "key"])
 
     return run
 
@@ -118,16 +136,15 @@ def similar_contents(texts: DataFrame, paragraphs: DataFrame, similarity: float,
     The contents of a bucket are compared with its smallest and its largest
     one, so a bucket of any size gives two pairs a content.
     """
-    filed = paragraphs.select("content", F.explode("bands").alias("key"))
-    buckets = (filed.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high"))
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    buckets = stage(paragraphs.select("content", F.explode("bands").alias("key")).groupBy("key")
+                    .agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high"), "passage-buckets")
+    filed = paragraphs.select("content", "bands").mapInArrow(_colliding(broadcast(bitmap_of(buckets, "key"))), "content long, key long")
     pairs = stage(filed.join(buckets, "key").select("content", F.explode(F.array("low", "high")).alias("other"))
                   .where("content != other").distinct(), "passage-pairs")
-    asked = pairs.select("content").union(pairs.select("other")).distinct()
-    place = F.struct("doc", "row", "start")
-    places = (paragraphs.join(asked, "content").groupBy("content").agg(F.min(place).alias("at"))
-              .groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("content", "at.start")).alias("wanted")))
-    contents = stage(texts.join(places, same(texts, places, "doc", "row")).select(texts["text"], "wanted")
-                     .mapInArrow(_contents(length), "content long, shingles array<long>").dropDuplicates(["content"]), "passage-contents")
+    asked = broadcast(bitmap_of(pairs.select("content").union(pairs.select("other")), "content"))
+    contents = stage(texts.mapInArrow(_contents(asked, length), "content long, shingles array<long>").dropDuplicates(["content"]),
+                     "passage-contents")
     left = contents.select("content", F.col("shingles").alias("own"))
     right = contents.select(F.col("content").alias("other"), F.col("shingles").alias("others"))
     shared = F.size(F.array_intersect("own", "others"))

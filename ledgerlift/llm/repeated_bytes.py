@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .bitmaps import bitmap_of, may_hold
 from .common import keyed_texts, read_corpus_table, same, stage
 from .passages import _sliding
 from .shingles import _powers, mixed
@@ -25,7 +26,6 @@ from .shingles import _powers, mixed
 STRING_BYTES = 50
 SHORT_BYTES = 20
 CHUNK_BYTES = 1 << 20
-FILTER_BITS = 27
 _BYTES = np.random.default_rng(22).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -53,30 +53,19 @@ def _short_hashes(length: int):
     return run
 
 
-def _filter_of(shared: DataFrame) -> np.ndarray:
-    """A bitmap of 2**:data:`FILTER_BITS` bits with those of all ``least`` set; other values may meet a set bit."""
-    slot = F.shiftrightunsigned("least", 64 - FILTER_BITS)
-    words = (shared.groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(least, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas())
-    bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bitmap.view(np.uint64)
-
-
 def removable_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = STRING_BYTES) -> DataFrame:
     """``doc``, ``row`` and ``starts`` of all strings that also start in a document with a smaller id."""
     texts = keyed_texts(docs, id_col, text_col)
     id_field = T.StructField("doc", docs.schema[id_col].dataType)
     least = texts.mapInArrow(_short_hashes(length), T.StructType([T.StructField("least", T.LongType()), id_field]))
     shared = least.groupBy("least").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_filter_of(shared))
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(shared, "least"))
 
     def full_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
                 for first, least, names in _named(text, length):
-                    slot = least >> np.uint64(64 - FILTER_BITS)
-                    kept = np.flatnonzero(bitmap.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                    kept = np.flatnonzero(may_hold(bitmap.value, least))
                     origin = pa.array(np.full(len(kept), at, np.int32))
                     yield pa.record_batch([pa.array(names[kept].view(np.int64)), batch.column("doc").take(origin),
                                            batch.column("row").take(origin), pa.array((kept + first).astype(np.int32))],
