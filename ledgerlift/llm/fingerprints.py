@@ -90,17 +90,19 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     wanted = (after.join(prints, same(after, prints, "doc", "row"))
               .select(after["doc"].alias("for_doc"), after["row"].alias("for_row"), "n_chars", "sketch", "next_doc", "next_row"))
     following = prints.select(F.col("doc").alias("next_doc"), F.col("row").alias("next_row"), F.col("sketch").alias("next_sketch"))
-    wanted = wanted.join(following, same(wanted, following, "next_doc", "next_row")).drop(following["next_doc"], following["next_row"])
+    wanted = wanted.join(following, same(wanted, following, "next_doc", "next_row")).select(
+        "for_doc", "for_row", "n_chars", wanted["next_doc"], wanted["next_row"],
+        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
     is_next = texts["doc"].eqNullSafe(wanted["next_doc"]) & (texts["row"] == wanted["next_row"])
-    heads = (texts.join(wanted, is_next).select("for_doc", "for_row", "n_chars", "sketch", "next_sketch",
+    heads = (texts.join(wanted, is_next).select("for_doc", "for_row", "n_chars", "near_next",
                                                 F.substring("text", F.lit(1), cut).alias("head"))
              .dropDuplicates(["for_doc", "for_row"]))
     own = texts["doc"].eqNullSafe(heads["for_doc"]) & (texts["row"] == heads["for_row"])
     edited = texts.join(heads, own).select(
-        "doc", "n_chars", "sketch", "next_sketch",
+        "doc", "n_chars", "near_next", sketch(F.col("text")).alias("sketch"),
         F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - cut).cast("int")), "head").alias("edited"))
     return edited.select("doc", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "sketch",
-                         sketch(F.col("edited")).alias("edited_sketch"), "next_sketch")
+                         sketch(F.col("edited")).alias("edited_sketch"), "near_next")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,4 +111,4 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("doc").alias("doc_id"), "n_chars", "edited_sha256", as_text(F.col("sketch")).alias("fingerprint"),
                         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
                         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+                        "near_next")
