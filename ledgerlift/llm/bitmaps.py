@@ -6,16 +6,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 27
+FILTER_BITS = 25
 
 
 def bitmap_of(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 2**:data:`FILTER_BITS` bits, 16 MB whatever the input, with a bit set for every value of ``column``."""
+    """A bitmap of 2**:data:`FILTER_BITS` bits, 4 MB whatever the input, with a bit set for every value of ``column``."""
     slot = f"shiftrightunsigned(`{column}`, {64 - FILTER_BITS})"
     words = (hashes.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")).toArrow())
     bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
