@@ -54,7 +54,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         out[first:end, 13] = (size - counts[:, 3] - counts[:, 4]) / total
         out[first:end, 14] = np.bincount(rows[keyed], minlength=n) / total
         out[first:end, 15], out[first:end, 16] = repeats(1), repeats(2)
-        out[first:end, 17] = total / (counts[:, 4] + 1)
+        out[first:end, 17] = np.bincount(rows, minlength=n) / (counts[:, 4] + 1)
     return out
 
 
