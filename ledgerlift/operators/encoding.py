@@ -2,8 +2,8 @@
 
 The output schema of a one-hot encoding depends on the data (one column per
 observed level), so the vocabulary is fitted first by one small distinct
-job, then applied as a static projection. The vocabulary is guarded: an
-identifier-like string column would otherwise explode the schema.
+job, then applied as a static projection. Name the columns to encode where a
+table has identifier-like text: each level adds a column.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import string_columns
 
-MAX_LEVELS = 2000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -38,23 +36,19 @@ def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).groupBy("column_name", "level").agg(F.count("*").alias("n"))
 
 
-def fit_vocabulary(
-    df: DataFrame, cols: Iterable[str] | None = None, max_levels: int = MAX_LEVELS
-) -> Vocabulary:
-    """Distinct levels of each string column, exact (no trimming or case folding)."""
+def fit_vocabulary(df: DataFrame, cols: Iterable[str] | None = None) -> Vocabulary:
+    """Distinct levels of each string column, exact (no trimming or case folding).
+
+    Every level becomes a part of the output schema or of an expression, so
+    all of them come to the driver.
+    """
     cols = list(cols) if cols is not None else string_columns(df)
     if not cols:
         return Vocabulary({}, {})
-    limit = max_levels * len(cols) + 1
-    rows = level_counts(df, cols).limit(limit).collect()
-    if len(rows) >= limit:
-        raise ValueError(f"vocabulary larger than {max_levels} levels per column")
+    rows = level_counts(df, cols).collect()
     counts: dict[str, dict[str | None, int]] = {c: {} for c in cols}
     for r in rows:
         counts[r["column_name"]][r["level"]] = int(r["n"])
-    for c, levels in counts.items():
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c} has {len(levels)} levels, over {max_levels}")
     levels = {c: tuple(sorted(l for l in counts[c] if l is not None)) for c in cols}
     return Vocabulary(levels, counts)
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CHECKPOINT_KEYS = ("spark.checkpoint.dir",)
-
 # Session settings that suit these jobs. The client rollups are single hash
 # aggregates with a few hundred output columns; Spark turns whole-stage code
 # generation off above ``spark.sql.codegen.maxFields`` (100 by default), which
@@ -34,13 +33,14 @@ def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for tables this library writes.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset the
-    SQL warehouse folder is used, which on a cluster is shared storage too.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session that runs
+    on one machine may leave that unset; it then uses the SQL warehouse folder.
     """
-    for key in _CHECKPOINT_KEYS:
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        return value.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -54,17 +54,19 @@ def merge_payment_batch(
     loans_dir, profile_dir = f"{state_dir}/loans", f"{state_dir}/profile"
     if batch_name in vt.batch_labels(spark, profile_dir):
         return False
-    version = (vt.latest_version(spark, profile_dir) or 0) + 1
-    old_loans = vt.read_latest(spark, loans_dir, LOANS_SCHEMA)
+    merged = vt.latest_version(spark, profile_dir)
+    # A run that stopped between its two commits left a newer version of the
+    # loans. It is passed over, so its batch counts as not merged and may be retried.
+    version = max(merged or 0, vt.latest_version(spark, loans_dir) or 0) + 1
+    old_loans = vt.read_version(spark, loans_dir, merged) if merged else spark.createDataFrame([], LOANS_SCHEMA)
     new = batch_loan_rollup(payments)
     touched = new.select(*LOAN_KEYS)
     before = old_loans.join(touched, LOAN_KEYS, "left_semi")
     combined = new.unionByName(before).groupBy(*LOAN_KEYS).agg(
         F.max("DPD_MAX").alias("DPD_MAX"), F.sum("GAP_SUM").alias("GAP_SUM")
     )
-    loans_version = vt.latest_version(spark, loans_dir)
-    if loans_version is None or vt.committed_versions(spark, loans_dir)[loans_version] != batch_name:
-        vt.upsert(spark, loans_dir, combined, LOAN_KEYS, version, batch_name)
+    untouched = old_loans.join(touched, LOAN_KEYS, "left_anti")
+    vt.commit_version(spark, loans_dir, untouched.unionByName(combined), version, batch_name)
     loans = vt.read_version(spark, loans_dir, version)
 
     clients = touched.select("SK_ID_CURR").distinct()

@@ -22,9 +22,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType
 
 from ..functions.expressions import flag, positive_gap
-from ..plans.bureau import CREDIT_KEY
+from ..plans.bureau import CREDIT_KEY, status_columns
 from ..plans.previous import HIGH_UTILIZATION, LOAN_KEYS, utilization
 from ..sources.tables import SCHEMAS, missing_to_null
 from . import tables as vt
@@ -54,12 +55,15 @@ class StreamPaths:
 
 
 def read_landing(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of table ``name`` under ``source_dir``, as a stream, NaN and tokens as NULL."""
+    """New Parquet files of table ``name`` under ``source_dir``, as a stream, with NaN as NULL.
+
+    Text stays as stored, so the status ``NA`` is a level here as in a batch read.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_dir)
-    return raw.select(*[missing_to_null(f) for f in SCHEMAS[name].fields])
+    return raw.select(*[f.name if isinstance(f.dataType, StringType) else missing_to_null(f) for f in SCHEMAS[name].fields])
 
 
 def _upsert_sink(table_dir: str, keys: list[str]):
@@ -181,14 +185,12 @@ def bureau_balance_rollup_table(spark: SparkSession, paths: StreamPaths) -> Data
     size = F.sum("n")
     aggs = [F.min("m_min").alias("BB_MONTHS_BALANCE_MIN"), F.max("m_max").alias("BB_MONTHS_BALANCE_MAX"),
             size.alias("BB_MONTHS_BALANCE_SIZE")]
-    for level in levels:
-        aggs.append(F.coalesce(F.sum(F.when(F.col("STATUS_KEY") == level, F.col("n"))), F.lit(0)).alias(f"BB_STATUS_{level}_SUM"))
+    for i, level in enumerate(levels):
+        aggs.append(F.coalesce(F.sum(F.when(F.col("STATUS_KEY") == level, F.col("n"))), F.lit(0)).cast("long").alias(f"n{i}"))
     wide = state.groupBy(CREDIT_KEY).agg(*aggs)
-    cols = [F.col(CREDIT_KEY), F.col("BB_MONTHS_BALANCE_MIN"), F.col("BB_MONTHS_BALANCE_MAX"), F.col("BB_MONTHS_BALANCE_SIZE")]
-    for level in levels:
-        s = F.col(f"BB_STATUS_{level}_SUM")
-        cols += [(s / F.col("BB_MONTHS_BALANCE_SIZE")).alias(f"BB_STATUS_{level}_MEAN"), s.cast("long").alias(f"BB_STATUS_{level}_SUM")]
-    return wide.select(*cols)
+    cols = [CREDIT_KEY, "BB_MONTHS_BALANCE_MIN", "BB_MONTHS_BALANCE_MAX", "BB_MONTHS_BALANCE_SIZE"]
+    shares = [c for i in range(len(levels)) for c in (F.col(f"n{i}") / F.col("BB_MONTHS_BALANCE_SIZE"), F.col(f"n{i}"))]
+    return wide.select(*cols, *shares).toDF(*cols, *status_columns(levels))
 
 
 PAYMENT_KEYS = ("SK_ID_PREV", "SK_ID_CURR")
