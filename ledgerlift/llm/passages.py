@@ -110,8 +110,8 @@ def _contents(bitmap: Broadcast, length: int):
                 at = paragraph_starts(shingles, rows, length)
                 names, first = np.unique(_content_names(shingles, at, length), return_index=True)
                 asked = may_hold(bitmap.value, names)
-                sets = [np.unique(shingles[i : i + length]).view(np.int64) for i in at[first[asked]]]
-                yield pa.record_batch([pa.array(names[asked].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))],
+                sets = [np.unique(shingles[i : i + length] >> np.uint64(32)).astype(np.int32) for i in at[first[asked]]]
+                yield pa.record_batch([pa.array(names[asked].view(np.int64)), pa.array(sets, pa.list_(pa.int32()))],
                                       names=["content", "shingles"])
 
     return run
@@ -143,7 +143,7 @@ def similar_contents(texts: DataFrame, paragraphs: DataFrame, similarity: float,
     pairs = stage(filed.join(buckets, "key").select("content", F.explode(F.array("low", "high")).alias("other"))
                   .where("content != other").distinct(), "passage-pairs")
     asked = broadcast(bitmap_of(pairs.select("content").union(pairs.select("other")), "content"))
-    contents = stage(texts.mapInArrow(_contents(asked, length), "content long, shingles array<long>").dropDuplicates(["content"]),
+    contents = stage(texts.mapInArrow(_contents(asked, length), "content long, shingles array<int>").dropDuplicates(["content"]),
                      "passage-contents")
     left = contents.select("content", F.col("shingles").alias("own"))
     right = contents.select(F.col("content").alias("other"), F.col("shingles").alias("others"))
