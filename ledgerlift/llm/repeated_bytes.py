@@ -1,16 +1,17 @@
 """Removal of byte strings that an earlier document already holds.
 
-Every string of the asked length is named by a 64-bit hash. Naming all of them
-for a shuffle would multiply the corpus, so a first pass keeps only the
-smallest short hash of each string, which equal strings share; runs of
-neighbouring strings share it too. Only strings whose smallest hash occurs in
-several documents are named in full, grouped, and compared by document.
+The strings of a text outnumber its words many times, so they travel in
+stretches: neighbouring strings that share the smallest short hash within them.
+Equal strings share that hash too, whatever text they stand in. A stretch that
+an earlier document holds in full goes as one row. Only where stretches share
+the hash but differ, as at the edges of a copied passage, are their strings
+named and compared one by one, once for each different stretch.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +27,42 @@ from .shingles import _powers, mixed
 STRING_BYTES = 50
 SHORT_BYTES = 20
 CHUNK_BYTES = 1 << 20
+#: Repetitive text would make endless stretches; they are cut after so many strings.
+STRETCH_STRINGS = 64
 _BYTES = np.random.default_rng(22).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def _named(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Position of the first, smallest short hashes and full names of all strings, a chunk at a time."""
+class Stretches(NamedTuple):
+    """First byte, number of strings, smallest short hash and name of neighbouring stretches."""
+
+    start: np.ndarray
+    strings: np.ndarray
+    least: np.ndarray
+    stretch: np.ndarray
+
+
+def stretches(text: bytes, length: int) -> Iterator[Stretches]:
+    """All strings of a text, a chunk at a time; a chunk's edge may cut a stretch in two."""
     up, down = _powers(1 << 21)
     for first in range(0, len(text) - length + 1, CHUNK_BYTES):
         data = np.frombuffer(text, np.uint8)[first : first + CHUNK_BYTES + length - 1]
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
-        name = lambda size: mixed((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
-        yield first, _sliding(name(SHORT_BYTES), length - SHORT_BYTES + 1, np.minimum), name(length)
+        short = mixed((sums[SHORT_BYTES:] - sums[:-SHORT_BYTES]) * down[: len(data) - SHORT_BYTES + 1])
+        least = _sliding(short, length - SHORT_BYTES + 1, np.minimum)
+        places = np.arange(len(least))
+        opens = np.concatenate(([True], least[1:] != least[:-1]))
+        opens |= (places - np.maximum.accumulate(np.where(opens, places, 0))) % STRETCH_STRINGS == 0
+        at = np.flatnonzero(opens)
+        strings = np.diff(np.append(at, len(least)))
+        yield Stretches(at + first, strings, least[at], mixed((sums[at + strings + length - 1] - sums[at]) * down[at]))
 
 
 def _short_hashes(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                found = [np.unique(least) for _, least, _ in _named(text, length)]
+                found = [np.unique(part.least) for part in stretches(text, length)]
                 if found:
                     least = np.unique(np.concatenate(found)).view(np.int64)
                     yield pa.record_batch([pa.array(least), batch.column("doc").take(pa.array([at] * len(least), pa.int32()))],
@@ -53,29 +71,68 @@ def _short_hashes(length: int):
     return run
 
 
-def removable_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = STRING_BYTES) -> DataFrame:
-    """``doc``, ``row`` and ``starts`` of all strings that also start in a document with a smaller id."""
-    texts = keyed_texts(docs, id_col, text_col)
-    id_field = T.StructField("doc", docs.schema[id_col].dataType)
-    least = texts.mapInArrow(_short_hashes(length), T.StructType([T.StructField("least", T.LongType()), id_field]))
-    shared = least.groupBy("least").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(shared, "least"))
+def _places(shared, length: int):
+    """Where the stretches stand whose smallest short hash the bitmap may hold."""
 
-    def full_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                for first, least, names in _named(text, length):
-                    kept = np.flatnonzero(may_hold(bitmap.value, least))
-                    origin = pa.array(np.full(len(kept), at, np.int32))
-                    yield pa.record_batch([pa.array(names[kept].view(np.int64)), batch.column("doc").take(origin),
-                                           batch.column("row").take(origin), pa.array((kept + first).astype(np.int32))],
-                                          names=["name", "doc", "row", "start"])
-
-    named = stage(texts.mapInArrow(full_names, T.StructType([
-        T.StructField("name", T.LongType()), id_field, T.StructField("row", T.LongType()), T.StructField("start", T.IntegerType())])),
+                for part in stretches(text, length):
+                    kept = may_hold(shared.value, part.least)
+                    origin = pa.array(np.full(int(kept.sum()), at, np.int32))
+                    yield pa.record_batch(
+                        [pa.array(part.least[kept].view(np.int64)), pa.array(part.stretch[kept].view(np.int64)),
+                         batch.column("doc").take(origin), batch.column("row").take(origin),
+                         pa.array(part.start[kept].astype(np.int32)), pa.array(part.strings[kept].astype(np.int32))],
+                        names=["least", "stretch", "doc", "row", "start", "strings"])
+
+    return run
+
+
+def _bytes_of(shared, varied, length: int):
+    """The bytes of each stretch that both bitmaps may hold, once a text and chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text").cast(pa.binary()).to_pylist():
+                for part in stretches(text, length):
+                    kept = np.flatnonzero(may_hold(shared.value, part.least) & may_hold(varied.value, part.least))
+                    names, first = np.unique(part.stretch[kept], return_index=True)
+                    at = part.start[kept[first]]
+                    ends = at + part.strings[kept[first]] + length - 1
+                    yield pa.record_batch([pa.array(names.view(np.int64)), pa.array([text[a:b] for a, b in zip(at, ends)], pa.binary())],
+                                          names=["stretch", "content"])
+
+    return run
+
+
+def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = STRING_BYTES) -> DataFrame:
+    """``doc``, ``row`` and ``ranges``: first start and number of neighbouring strings that a smaller id also holds."""
+    texts, broadcast = keyed_texts(docs, id_col, text_col), docs.sparkSession.sparkContext.broadcast
+    id_field = T.StructField("doc", docs.schema[id_col].dataType)
+    least = texts.mapInArrow(_short_hashes(length), T.StructType([T.StructField("least", T.LongType()), id_field]))
+    shared = broadcast(bitmap_of(least.groupBy("least").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high"),
+                                 "least"))
+    places = stage(texts.mapInArrow(_places(shared, length), T.StructType([
+        T.StructField("least", T.LongType()), T.StructField("stretch", T.LongType()), id_field, T.StructField("row", T.LongType()),
+        T.StructField("start", T.IntegerType()), T.StructField("strings", T.IntegerType())])), "stretch-places")
+    known = stage(places.groupBy("least", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "stretches")
+
+    several = known.groupBy("least").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b")
+    varied = broadcast(bitmap_of(several, "least"))
+    contents = texts.mapInArrow(_bytes_of(shared, varied, length), "stretch long, content binary").dropDuplicates(["stretch"])
+    string = lambda i: F.xxhash64(F.substring("content", i + 1, F.lit(length)))
+    named = stage(contents.join(known, "stretch").select(
+        "stretch", "low", F.posexplode(F.transform(F.sequence(F.lit(0), F.octet_length("content") - length), string)).alias("at", "name")),
         "string-names")
-    first = named.groupBy("name").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").drop("high")
-    return named.join(first, "name").where("doc > low").groupBy("doc", "row").agg(F.collect_set("start").alias("starts"))
+    first = named.groupBy("name").agg(F.min("low").alias("first"), F.max("low").alias("last")).where("first != last")
+    earlier = named.join(first, "name").where("first < low").groupBy("stretch").agg(F.collect_list("at").alias("earlier"))
+
+    marks = known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier")
+    whole = F.array(F.struct("start", "strings"))
+    single = F.transform("earlier", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("strings")))
+    return (places.join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
+            .groupBy("doc", "row").agg(F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(single))).alias("ranges")))
 
 
 CUT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
@@ -83,14 +140,14 @@ CUT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_s
 
 def _cut(length: int):
     @F.arrow_udf(CUT)
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         removed, spans, kept = [], [], []
-        for text, at in zip(texts.cast(pa.binary()).to_pylist(), starts):
-            if at.is_valid:
+        for text, found in zip(texts.cast(pa.binary()).to_pylist(), ranges):
+            if found.is_valid:
                 edges = np.zeros(len(text) + 1, np.int32)
-                at = at.values.to_numpy()
-                edges[at] = 1
-                edges[at + length] -= 1
+                start, strings = (found.values.field(name).to_numpy() for name in ("start", "strings"))
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + strings + length - 1, -1)
                 covered = np.cumsum(edges)[:-1] > 0
                 spans.append(int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum()))
                 removed.append(int(covered.sum()))
@@ -112,9 +169,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document with a smaller id. A null text counts as empty. Rows without an
     id keep all bytes; rows with equal ids never remove each other's.
     """
-    texts, starts = keyed_texts(docs, id_col, text_col), removable_starts(docs, id_col, text_col, length)
-    return texts.join(starts, same(texts, starts, "doc", "row"), "left").select(
-        texts["doc"], "text", _cut(length)("text", "starts").alias("cut"))
+    texts, ranges = keyed_texts(docs, id_col, text_col), repeated_ranges(docs, id_col, text_col, length)
+    return texts.join(ranges, same(texts, ranges, "doc", "row"), "left").select(
+        texts["doc"], "text", _cut(length)("text", "ranges").alias("cut"))
 
 
 def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
