@@ -3,18 +3,20 @@
 The strings of a text outnumber its words many times, so they travel in
 stretches: neighbouring strings that share the smallest short hash within them.
 Equal strings share that hash too, whatever text they stand in. A stretch that
-an earlier document holds in full goes as one row. Only where stretches share
-the hash but differ, as at the edges of a copied passage, are their strings
-named and compared one by one, once for each different stretch.
+an earlier document holds in full goes as one row. Where stretches share the
+hash but differ, as at the edges of a copied passage, each different one is cut
+again by a longer hash, and only strings that still share that are named and
+compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,114 +27,151 @@ from .passages import _sliding
 from .shingles import _powers, mixed
 
 STRING_BYTES = 50
-SHORT_BYTES = 20
-CHUNK_BYTES = 1 << 20
+#: Share of a string's length that the first and the second hash cover.
+SHORT, LONG = 0.4, 0.84
+CHUNK_BYTES = 1 << 18
 #: Repetitive text would make endless stretches; they are cut after so many strings.
 STRETCH_STRINGS = 64
 _BYTES = np.random.default_rng(22).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Stretches(NamedTuple):
-    """First byte, number of strings, smallest short hash and name of neighbouring stretches."""
+    """Text number, first byte, number of strings, smallest hash and name of neighbouring stretches."""
 
+    text: np.ndarray
     start: np.ndarray
     strings: np.ndarray
     least: np.ndarray
     stretch: np.ndarray
 
 
-def stretches(text: bytes, length: int) -> Iterator[Stretches]:
-    """All strings of a text, a chunk at a time; a chunk's edge may cut a stretch in two."""
+def stretches(texts: pa.Array, length: int, hashed: int) -> Iterator[Stretches]:
+    """The strings of all texts, cut where the smallest hash of ``hashed`` bytes changes.
+
+    They come a chunk at a time, however long a text is; a chunk's edge may cut
+    a stretch in two.
+    """
+    values = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    whole = np.frombuffer(values.buffers()[2], np.uint8) if values.buffers()[2] else np.empty(0, np.uint8)
+    past = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     up, down = _powers(1 << 21)
-    for first in range(0, len(text) - length + 1, CHUNK_BYTES):
-        data = np.frombuffer(text, np.uint8)[first : first + CHUNK_BYTES + length - 1]
+    for first in range(bounds[0], bounds[-1] - length + 1, CHUNK_BYTES):
+        data = whole[first : min(first + CHUNK_BYTES + length - 1, bounds[-1])]
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
-        short = mixed((sums[SHORT_BYTES:] - sums[:-SHORT_BYTES]) * down[: len(data) - SHORT_BYTES + 1])
-        least = _sliding(short, length - SHORT_BYTES + 1, np.minimum)
-        places = np.arange(len(least))
+        least = _sliding(mixed((sums[hashed:] - sums[:-hashed]) * down[: len(data) - hashed + 1]), length - hashed + 1, np.minimum)
         opens = np.concatenate(([True], least[1:] != least[:-1]))
-        opens |= (places - np.maximum.accumulate(np.where(opens, places, 0))) % STRETCH_STRINGS == 0
+        for edges in (bounds, past):
+            opens[edges[np.searchsorted(edges, first) : np.searchsorted(edges, first + len(least))] - first] = True
         at = np.flatnonzero(opens)
-        strings = np.diff(np.append(at, len(least)))
-        yield Stretches(at + first, strings, least[at], mixed((sums[at + strings + length - 1] - sums[at]) * down[at]))
+        if np.diff(at, append=len(least)).max() > STRETCH_STRINGS:
+            places = np.arange(len(least))
+            at = np.flatnonzero((places - np.maximum.accumulate(np.where(opens, places, 0))) % STRETCH_STRINGS == 0)
+        strings = np.diff(at, append=len(least))
+        text = np.searchsorted(bounds, at + first, side="right") - 1
+        inside = at + first < past[text]
+        at, strings, text = at[inside], strings[inside], text[inside]
+        yield Stretches(text, at + first - bounds[text], strings, mixed(least[at]),
+                        mixed((sums[at + strings + length - 1] - sums[at]) * down[at]))
+
+
+def _integers(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int32))
+
+
+def _least_hashes(text_col: str, doc_col: str, length: int, hashed: int) -> Callable:
+    """The smallest hash of each stretch, with its document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in stretches(batch.column(text_col), length, hashed):
+                yield pa.record_batch([_integers(part.least), batch.column(doc_col).take(pa.array(part.text))], names=["least", "doc"])
+
+    return run
 
 
-def _short_hashes(length: int):
+def _places(shared: Broadcast, length: int, hashed: int) -> Callable:
+    """Where the stretches stand whose smallest hash the bitmap may hold."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                found = [np.unique(part.least) for part in stretches(text, length)]
-                if found:
-                    least = np.unique(np.concatenate(found)).view(np.int64)
-                    yield pa.record_batch([pa.array(least), batch.column("doc").take(pa.array([at] * len(least), pa.int32()))],
-                                          names=["least", "doc"])
+            for part in stretches(batch.column("text"), length, hashed):
+                part = Stretches(*(column[may_hold(shared.value, part.least)] for column in part))
+                origin = pa.array(part.text)
+                yield pa.record_batch([_integers(part.least), _integers(part.stretch), batch.column("doc").take(origin),
+                                       batch.column("row").take(origin), _integers(part.start), _integers(part.strings)],
+                                      names=["least", "stretch", "doc", "row", "start", "strings"])
 
     return run
 
 
-def _places(shared, length: int):
-    """Where the stretches stand whose smallest short hash the bitmap may hold."""
+def _contents(shared: Broadcast, varied: Broadcast, length: int, hashed: int) -> Callable:
+    """The bytes of each stretch that both bitmaps may hold, once a chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                for part in stretches(text, length):
-                    kept = may_hold(shared.value, part.least)
-                    origin = pa.array(np.full(int(kept.sum()), at, np.int32))
-                    yield pa.record_batch(
-                        [pa.array(part.least[kept].view(np.int64)), pa.array(part.stretch[kept].view(np.int64)),
-                         batch.column("doc").take(origin), batch.column("row").take(origin),
-                         pa.array(part.start[kept].astype(np.int32)), pa.array(part.strings[kept].astype(np.int32))],
-                        names=["least", "stretch", "doc", "row", "start", "strings"])
+            texts = batch.column("text").cast(pa.binary())
+            for part in stretches(texts, length, hashed):
+                kept = np.flatnonzero(may_hold(shared.value, part.least) & may_hold(varied.value, part.least))
+                names, first = np.unique(part.stretch[kept], return_index=True)
+                kept = np.sort(kept[first])
+                held, content = -1, []
+                for text, start, strings in zip(part.text[kept], part.start[kept], part.strings[kept]):
+                    if text != held:
+                        held, data = text, texts[int(text)].as_py()
+                    content.append(data[start : start + strings + length - 1])
+                yield pa.record_batch([_integers(part.stretch[kept]), pa.array(content, pa.binary())], names=["stretch", "content"])
 
     return run
 
 
-def _bytes_of(shared, varied, length: int):
-    """The bytes of each stretch that both bitmaps may hold, once a text and chunk."""
+def _names(alike: Broadcast, length: int, hashed: int) -> Callable:
+    """Names of the strings whose smallest longer hash the bitmap may hold; equal neighbours share a row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                for part in stretches(text, length):
-                    kept = np.flatnonzero(may_hold(shared.value, part.least) & may_hold(varied.value, part.least))
-                    names, first = np.unique(part.stretch[kept], return_index=True)
-                    at = part.start[kept[first]]
-                    ends = at + part.strings[kept[first]] + length - 1
-                    yield pa.record_batch([pa.array(names.view(np.int64)), pa.array([text[a:b] for a, b in zip(at, ends)], pa.binary())],
-                                          names=["stretch", "content"])
+            texts = batch.column("content")
+            for part, single in zip(stretches(texts, length, hashed), stretches(texts, length, length)):
+                asked = np.repeat(may_hold(alike.value, part.least), part.strings)
+                single = Stretches(*(column[asked[np.cumsum(single.strings) - single.strings]] for column in single))
+                origin = pa.array(single.text)
+                yield pa.record_batch([batch.column("stretch").take(origin), batch.column("low").take(origin), _integers(single.least),
+                                       _integers(single.start), _integers(single.strings)],
+                                      names=["stretch", "low", "name", "at", "strings"])
 
     return run
 
 
+def _in_several(rows: DataFrame, key: str, doc: str) -> DataFrame:
+    """``key`` and smallest ``doc``, as ``first``, of the keys that stand in several documents."""
+    return rows.groupBy(key).agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first != last").drop("last")
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = STRING_BYTES) -> DataFrame:
     """``doc``, ``row`` and ``ranges``: first start and number of neighbouring strings that a smaller id also holds."""
     texts, broadcast = keyed_texts(docs, id_col, text_col), docs.sparkSession.sparkContext.broadcast
-    id_field = T.StructField("doc", docs.schema[id_col].dataType)
-    least = texts.mapInArrow(_short_hashes(length), T.StructType([T.StructField("least", T.LongType()), id_field]))
-    shared = broadcast(bitmap_of(least.groupBy("least").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high"),
-                                 "least"))
-    places = stage(texts.mapInArrow(_places(shared, length), T.StructType([
-        T.StructField("least", T.LongType()), T.StructField("stretch", T.LongType()), id_field, T.StructField("row", T.LongType()),
-        T.StructField("start", T.IntegerType()), T.StructField("strings", T.IntegerType())])), "stretch-places")
+    short, long, id_type = int(length * SHORT), int(length * LONG), docs.schema[id_col].dataType.simpleString()
+    least = f"least long, doc {id_type}"
+    shared = broadcast(bitmap_of(_in_several(texts.mapInArrow(_least_hashes("text", "doc", length, short), least), "least", "doc"), "least"))
+    places = stage(texts.mapInArrow(_places(shared, length, short),
+                                    f"least long, stretch long, doc {id_type}, row long, start int, strings int"), "stretch-places")
     known = stage(places.groupBy("least", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "stretches")
 
-    several = known.groupBy("least").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b")
-    varied = broadcast(bitmap_of(several, "least"))
-    contents = texts.mapInArrow(_bytes_of(shared, varied, length), "stretch long, content binary").dropDuplicates(["stretch"])
-    string = lambda i: F.xxhash64(F.substring("content", i + 1, F.lit(length)))
-    named = stage(contents.join(known, "stretch").select(
-        "stretch", "low", F.posexplode(F.transform(F.sequence(F.lit(0), F.octet_length("content") - length), string)).alias("at", "name")),
-        "string-names")
-    first = named.groupBy("name").agg(F.min("low").alias("first"), F.max("low").alias("last")).where("first != last")
-    earlier = named.join(first, "name").where("first < low").groupBy("stretch").agg(F.collect_list("at").alias("earlier"))
+    varied = broadcast(bitmap_of(_in_several(known, "least", "stretch"), "least"))
+    contents = stage(texts.mapInArrow(_contents(shared, varied, length, short), "stretch long, content binary")
+                     .dropDuplicates(["stretch"]).join(known.select("stretch", "low"), "stretch"), "stretch-contents")
+    alike = broadcast(bitmap_of(_in_several(contents.mapInArrow(_least_hashes("content", "low", length, long), least), "least", "doc"), "least"))
+    named = stage(contents.mapInArrow(_names(alike, length, long), f"stretch long, low {id_type}, name long, at int, strings int"),
+                  "string-names")
+    earlier = (named.join(_in_several(named, "name", "low"), "name").where("first < low")
+               .groupBy("stretch").agg(F.collect_list(F.struct("at", "strings")).alias("earlier")))
 
     marks = known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier")
     whole = F.array(F.struct("start", "strings"))
-    single = F.transform("earlier", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("strings")))
-    return (places.join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
-            .groupBy("doc", "row").agg(F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(single))).alias("ranges")))
+    parts = F.transform("earlier", lambda e: F.struct((F.col("start") + e["at"]).alias("start"), e["strings"].alias("strings")))
+    return (places.drop("least").join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
+            .groupBy("doc", "row").agg(F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(parts))).alias("ranges")))
 
 
 CUT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])

@@ -105,19 +105,32 @@ def test_shared_lines(docs, texts):
     assert want != texts
 
 
-def test_removed_bytes(docs, texts):
+def bytes_gone(texts: dict[int, str]) -> dict[int, np.ndarray]:
+    """Of each text, which bytes a string of 50 bytes covers that starts in an earlier text too."""
     seen: dict[bytes, int] = {}
+    gone = {}
     for row in sorted(texts):
         data = texts[row].encode()
-        gone = np.zeros(len(data), bool)
+        gone[row] = np.zeros(len(data), bool)
         for i in range(len(data) - 49):
             if seen.setdefault(data[i : i + 50], row) != row:
-                gone[i : i + 50] = True
+                gone[row][i : i + 50] = True
+    return gone
+
+
+def test_removed_bytes(docs, texts):
+    for row, gone in bytes_gone(texts).items():
         got = next(r for r in repeated_rows(docs) if r["doc"] == row)
-        assert bytes(got["cut"]["kept"]) == np.frombuffer(data, np.uint8)[~gone].tobytes()
+        assert bytes(got["cut"]["kept"]) == np.frombuffer(texts[row].encode(), np.uint8)[~gone].tobytes()
         assert got["cut"]["n_spans"] == (np.diff(np.concatenate(([0], gone.astype(int)))) == 1).sum()
 
 
+def test_removed_bytes_of_repetitive_texts(spark):
+    made_up = dict(enumerate(["ab" * 300, "x" + "ab" * 40 + "y", "a" * 49, "a" * 500, "a" * 70 + "ab" * 200, "b" * 50, "é" * 60]))
+    rows = repeated_bytes.remove_repeated_bytes(spark.createDataFrame(list(made_up.items()), "doc_id int, text string")).collect()
+    assert {r["doc"]: r["cut"]["n_removed"] for r in rows} == {row: gone.sum() for row, gone in bytes_gone(made_up).items()}
+
+
 _rows: list = []
 
 
