@@ -6,20 +6,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import shuffles_freed
+
 FILTER_BITS = 25
 
 
-def bitmap_of(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 2**:data:`FILTER_BITS` bits, 4 MB whatever the input, with a bit set for every value of ``column``."""
-    slot = f"shiftrightunsigned(`{column}`, {64 - FILTER_BITS})"
-    words = (hashes.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")).toArrow())
-    bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
+def bitmap_of(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap of 2**``bits`` bits, 4 MB by default whatever the input, with a bit set for every value of ``column``."""
+    slot = f"shiftrightunsigned(`{column}`, {64 - bits})"
+    with shuffles_freed(hashes.sparkSession):
+        words = (hashes.groupBy(F.expr(f"shiftright({slot}, 6)").alias("word"))
+                 .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("bits")).toArrow())
+    bitmap = np.zeros(1 << bits - 6, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
 def may_hold(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
     """True for every value in the bitmap, and for few others."""
-    slot = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    bits = 5 + len(bitmap).bit_length()
+    slot = values.view(np.uint64) >> np.uint64(64 - bits)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

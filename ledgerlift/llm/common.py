@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,22 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as it ends.
+
+    For results that are written or collected once: nothing reads those files
+    again, yet by default they fill the disks until the driver collects garbage.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
@@ -19,7 +38,8 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     never costs more than reading them again, and no step runs twice.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -32,6 +32,8 @@ SHORT, LONG = 0.4, 0.84
 CHUNK_BYTES = 1 << 18
 #: Repetitive text would make endless stretches; they are cut after so many strings.
 STRETCH_STRINGS = 64
+#: The first filter sees every stretch of the corpus, so it gets 16 MB.
+FIRST_FILTER_BITS = 27
 _BYTES = np.random.default_rng(22).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -153,7 +155,8 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts, broadcast = keyed_texts(docs, id_col, text_col), docs.sparkSession.sparkContext.broadcast
     short, long, id_type = int(length * SHORT), int(length * LONG), docs.schema[id_col].dataType.simpleString()
     least = f"least long, doc {id_type}"
-    shared = broadcast(bitmap_of(_in_several(texts.mapInArrow(_least_hashes("text", "doc", length, short), least), "least", "doc"), "least"))
+    repeated = _in_several(texts.mapInArrow(_least_hashes("text", "doc", length, short), least), "least", "doc")
+    shared = broadcast(bitmap_of(repeated, "least", FIRST_FILTER_BITS))
     places = stage(texts.mapInArrow(_places(shared, length, short),
                                     f"least long, stretch long, doc {id_type}, row long, start int, strings int"), "stretch-places")
     known = stage(places.groupBy("least", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "stretches")
