@@ -170,11 +170,13 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     earlier = (named.join(_in_several(named, "name", "low"), "name").where("first < low")
                .groupBy("stretch").agg(F.collect_list(F.struct("at", "strings")).alias("earlier")))
 
-    marks = known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier")
+    marks = stage(known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier"),
+                  "stretch-marks")
     whole = F.array(F.struct("start", "strings"))
     parts = F.transform("earlier", lambda e: F.struct((F.col("start") + e["at"]).alias("start"), e["strings"].alias("strings")))
-    return (places.drop("least").join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
-            .groupBy("doc", "row").agg(F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(parts))).alias("ranges")))
+    repeats = places.drop("least").join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
+    ranges = F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(parts)))
+    return stage(repeats.groupBy("doc", "row").agg(ranges.alias("ranges")), "repeated-ranges")
 
 
 CUT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
