@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .bitmaps import bitmap_of, may_hold
+from .buckets import merge_roots, split_crowded, whole_keys
 from .common import keyed_texts, read_corpus_table, stage
 from .components import connected_components
 from .shingles import _PLACES, mixed, word_hashes
@@ -32,6 +33,9 @@ START_WINDOW = 26
 SIMILARITY = 0.8
 RECALL = 0.95
 ROWS_A_BAND = 2
+BUCKET_ROWS = 20_000
+CHUNK_ROWS = 1 << 16
+PAIRS_A_STEP = 1 << 15
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_A_BAND) -> int:
@@ -130,31 +134,87 @@ def _colliding(bitmap: Broadcast):
     return run
 
 
-def similar_contents(texts: DataFrame, paragraphs: DataFrame, similarity: float, length: int) -> DataFrame:
-    """Links ``a``, ``b`` between different contents that share a band and are similar enough.
+def _shared_shingles(sets: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets ``a`` and ``b`` (row numbers of ``sets``) have in common, pair by pair."""
+    shared = np.zeros(len(a), np.int64)
+    for first in range(0, len(a), PAIRS_A_STEP):
+        step = slice(first, first + PAIRS_A_STEP)
+        own, others = sets[a[step]], sets[b[step]]
+        for place in range(sets.shape[1]):
+            shared[step] += (others == own[:, place, None]).any(1) & (place < sizes[a[step]])
+    return shared
 
-    The contents of a bucket are compared with its smallest and its largest
-    one, so a bucket of any size gives two pairs a content.
+
+def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all contents that share a key and are similar enough; keys come sorted.
+
+    Two similar sets differ in few shingles, so they share one of the few that
+    are rarest in the bucket. Only sets that do are compared, and only while no
+    link joins them yet, so links never outnumber contents.
+    """
+    sizes = shingles.value_lengths().to_numpy()
+    values = shingles.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    inside = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    sets = np.full((len(keys), sizes.max(initial=0)), 1 << 40)
+    sets[owner, inside] = values
+
+    tokens = mixed(keys.view(np.uint64)[owner] ^ mixed(values.astype(np.uint64)))
+    _, token, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.lexsort((token, counts[token], owner))
+    rare = order[inside < (sizes - np.ceil(similarity * sizes - 1e-9) + 1)[owner]]
+    rare = rare[np.argsort(token[rare], kind="stable")]
+    token, row = token[rare], owner[rare]
+
+    names, node = np.unique(contents, return_inverse=True)
+    root = np.arange(len(names))
+    shift = 1
+    while len(token) > shift:
+        alike = np.flatnonzero(token[shift:] == token[:-shift])
+        if not len(alike):
+            break
+        a, b = row[alike], row[alike + shift]
+        apart = root[node[a]] != root[node[b]]
+        a, b = a[apart], b[apart]
+        shared = _shared_shingles(sets, sizes, a, b)
+        near = shared >= similarity * (sizes[a] + sizes[b] - shared) - 1e-9
+        merge_roots(root, node[a[near]], node[b[near]])
+        shift += 1
+        if shift & shift - 1 == 0:
+            kept = np.bincount(token)[token] > shift
+            token, row = token[kept], row[kept]
+    tied = np.flatnonzero(root != np.arange(len(names)))
+    return names[tied], names[root[tied]]
+
+
+def _link_similar(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in whole_keys(batches, CHUNK_ROWS):
+            a, b = similar_in_buckets(bucket["key"].to_numpy(), bucket["content"].to_numpy(), bucket["shingles"].combine_chunks(), similarity)
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return run
+
+
+def similar_contents(texts: DataFrame, paragraphs: DataFrame, similarity: float, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` that join all different contents that share a band and are similar enough.
+
+    Buckets of over ``bucket_rows`` contents are dealt into parts, and every two
+    parts meet in a task of their own.
     """
     broadcast = texts.sparkSession.sparkContext.broadcast
     buckets = stage(paragraphs.select("content", F.explode("bands").alias("key")).groupBy("key")
-                    .agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high"), "passage-buckets")
+                    .agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("key"), "passage-buckets")
     filed = paragraphs.select("content", "bands").mapInArrow(_colliding(broadcast(bitmap_of(buckets, "key"))), "content long, key long")
-    pairs = stage(filed.join(buckets, "key").select("content", F.explode(F.array("low", "high")).alias("other"))
-                  .where("content != other").distinct(), "passage-pairs")
-    asked = broadcast(bitmap_of(pairs.select("content").union(pairs.select("other")), "content"))
-    contents = stage(texts.mapInArrow(_contents(asked, length), "content long, shingles array<int>").dropDuplicates(["content"]),
-                     "passage-contents")
-    left = contents.select("content", F.col("shingles").alias("own"))
-    right = contents.select(F.col("content").alias("other"), F.col("shingles").alias("others"))
-    shared = F.size(F.array_intersect("own", "others"))
-    alike = shared / (F.size("own") + F.size("others") - shared)
-    return pairs.join(left, "content").join(right, "other").where(alike >= similarity).select(
-        F.col("content").alias("a"), F.col("other").alias("b"))
+    filed = stage(filed.distinct().join(buckets, "key", "left_semi"), "passage-bands")
+    asked = broadcast(bitmap_of(filed, "content"))
+    contents = (texts.mapInArrow(_contents(asked, length), "content long, shingles array<int>").dropDuplicates(["content"]))
+    dealt = split_crowded(filed, "content", bucket_rows).join(contents, "content").select("key", "content", "shingles")
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_link_similar(similarity), "a long, b long")
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
-                    recall: float = RECALL, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
+                    recall: float = RECALL, paragraph_words: int = PARAGRAPH_WORDS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``doc``, ``row``, ``start``, ``words``, ``passage`` and ``stays`` of each paragraph found in several documents.
 
     ``start`` counts words. Of each class of similar paragraphs the occurrence
@@ -166,7 +226,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     paragraphs = stage(texts.mapInArrow(_paragraphs(bands, length), T.StructType([
         T.StructField("doc", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), T.StructField("start", T.IntegerType()),
         T.StructField("content", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])), "paragraphs")
-    roots = connected_components(similar_contents(texts, paragraphs, similarity, length))
+    roots = connected_components(similar_contents(texts, paragraphs, similarity, length, bucket_rows))
     contents = (paragraphs.groupBy("content").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                 .join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("passage", F.coalesce("root", "content")))
     classes = contents.groupBy("passage").agg(F.min("low").alias("keeper"), F.max("high").alias("last")).where("keeper != last")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .buckets import merge_roots, split_crowded, whole_keys
 from .common import keyed_texts, read_corpus_table, same, stage
 from .components import connected_components
 
@@ -145,44 +146,18 @@ def link_buckets(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.
         planes, upto = bit_planes(prints), 2 * shift
         while shift < upto and (wanted := keys[shift:] == keys[:-shift]).any():
             a = near_at_shift(planes, shift, wanted, radius)
-            _merge(root, node[a], node[a + shift])
+            merge_roots(root, node[a], node[a + shift])
             shift += 1
         shift = upto if shift == upto else len(keys)
     tied = np.flatnonzero(root != np.arange(len(names)))
     return names[tied], names[root[tied]]
 
 
-def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    while True:
-        x, y = root[a], root[b]
-        apart = x != y
-        if not apart.any():
-            return
-        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (root[root] != root).any():
-            root[:] = root[root]
-
-
 def _link_sorted(radius: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-            a, b = link_buckets(keys, prints.view(np.uint64), radius)
-            return pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
-        for batch in batches:
-            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            size += batch.num_rows
-            if size >= CHUNK_ROWS:
-                keys, prints = (np.concatenate(x) for x in zip(*held))
-                cut = int(np.searchsorted(keys, keys[-1]))
-                if cut:
-                    yield linked(keys[:cut], prints[:cut])
-                held, size = [(keys[cut:], prints[cut:])], len(keys) - cut
-        if size:
-            yield linked(*(np.concatenate(x) for x in zip(*held)))
+        for bucket in whole_keys(batches, CHUNK_ROWS):
+            a, b = link_buckets(bucket["key"].to_numpy(), bucket["print"].to_numpy().view(np.uint64), radius)
+            yield pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     return run
 
@@ -204,14 +179,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS, bit_groups: int = BIT_GR
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     filed = prints.select("print", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])).alias("key"))
-    crowded = (filed.groupBy("key").count().where(F.col("count") > bucket_rows)
-               .select("key", F.ceil(F.col("count") / bucket_rows).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)
-    meetings = F.when(F.col("parts").isNull(), F.array(F.col("key"))).otherwise(
-        F.transform(others, lambda o: F.xxhash64("key", F.least(o, part), F.greatest(o, part))))
-    dealt = filed.join(crowded, "key", "left").select(F.explode(meetings).alias("key"), "print")
-    return (dealt.repartition("key").sortWithinPartitions("key", "print")
+    return (split_crowded(filed, "print", bucket_rows).repartition("key").sortWithinPartitions("key", "print")
             .mapInArrow(_link_sorted(radius), "a long, b long"))
 
 

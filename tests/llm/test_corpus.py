@@ -147,6 +147,52 @@ def test_passages_inside_text(docs, texts):
     assert not found & set(sorted(texts)[10:38])
 
 
+def test_similar_paragraphs_of_a_bucket_are_linked():
+    rng = np.random.default_rng(5)
+    frequent = rng.integers(0, 1 << 31, 9)
+    sets, keys = [], []
+    for group in range(60):
+        base = np.concatenate((frequent, rng.integers(0, 1 << 31, 11)))
+        for _ in range(rng.integers(1, 6)):
+            base = base.copy()
+            base[rng.integers(9, 20, 2)] = rng.integers(0, 1 << 31, 2)
+            sets.append(np.unique(base[: rng.integers(17, 21)]))
+            keys.append(group % 3)
+    order = np.argsort(keys, kind="stable")
+    keys, sets = np.array(keys)[order], [sets[i] for i in order]
+    names = rng.permutation(len(sets))
+    near = lambda a, b: keys[a] == keys[b] and len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if near(a, b)]
+
+    def groups(links):
+        root = {int(n): int(n) for n in names}
+        for _ in names:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    found = passages.similar_in_buckets(keys, names, pa.array([s.astype(np.int32) for s in sets], pa.list_(pa.int32())), 0.8)
+    assert len(links) > 30 and groups(list(zip(*(x.tolist() for x in found)))) == groups([(int(names[a]), int(names[b])) for a, b in links])
+
+
+def test_near_copies_of_a_passage_share_a_class(spark):
+    # Invented prose: one passage with a word changed here and there, inside unrelated text.
+    rng = random.Random(9)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+    passage = prose(400)
+    rows = []
+    for doc in range(12):
+        own = [*prose(30), *passage, *prose(30)]
+        own[100 + 20 * doc] = "changed"
+        rows.append((doc, " ".join(own)))
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    small, large = ({(r["doc"], r["start"], r["passage"], r["stays"]) for r in passages.shared_passages(table, bucket_rows=rows).collect()}
+                    for rows in (2, 20_000))
+    assert small == large and {doc for doc, *_ in small} == set(range(12))
+    classes = {passage for _, _, passage, _ in small}
+    assert sorted(passage for _, _, passage, stays in small if stays) == sorted(classes)
+
+
 def test_contained_items(spark, docs, texts):
     long_words = LONG.split()
     items = {1: " ".join(long_words[4000:4030]), 2: "nowhere " * 3 + "to be found here", 3: "ß é 漢字", 4: None,
