@@ -149,6 +149,7 @@ def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, train, _ = tuning.holdout(spark, app, spec)
     folds = tuning.prepare_folds(spark, train, spec, "logistic", 5)
     rows = tuning.cross_validate(spark, folds, "logistic", tuning.BASELINE_PARAMS["logistic"])
+    tuning.release(folds)
     return spark.createDataFrame(
         [(r["fold"], r["n_fit"], r["n_valid"], r["auc"], r["status"]) for r in rows], tuning.FOLD_SCHEMA
     )

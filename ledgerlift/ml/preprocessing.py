@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,22 +35,18 @@ def fit_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float]:
 def fit_standardizer(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float, float]]:
     """``{column: (mean, std, scale)}`` with the population deviation; scale 1 for constants.
 
-    Computed in long form, one ``(column, value)`` row per cell and a small
-    grouped aggregate, so the cost does not depend on one wide aggregate
-    buffer per column.
+    The columns hold no missing values, as after filling. One pass summarises
+    all of them as a vector.
     """
     if not cols:
         return {}
-    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])
-    rows = train.select(F.inline(pairs)).groupBy("k").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
-    found = {r["k"]: (r["m"], r["s"]) for r in rows}
-    out = {}
-    for c in cols:
-        mean, std = found.get(c, (None, None))
-        mean = 0.0 if mean is None else float(mean)
-        std = 0.0 if std is None else float(std)
-        out[c] = (mean, std, std if std > 0 else 1.0)
-    return out
+    cells = VectorAssembler(inputCols=list(cols), outputCol="__cells", handleInvalid="error").transform(train.select(*cols))
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("__cells"))
+    found = cells.groupBy(F.lit("all")).agg(summary.alias("s")).select("s.*").first()
+    if found is None:
+        return {c: (0.0, 0.0, 1.0) for c in cols}
+    spread = np.sqrt(found["variance"].toArray() * (found["count"] - 1) / found["count"])
+    return {c: (m, s, s if s > 0 else 1.0) for c, m, s in zip(cols, found["mean"].toArray().tolist(), spread.tolist())}
 
 
 def class_weights(train: DataFrame, label: str) -> dict[int, float]:

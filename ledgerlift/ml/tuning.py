@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from ..operators.encoding import Vocabulary
 from ..session import materialize, run_folder
 from .evaluation import auc_value, roc_auc
-from .models import FittedModel, fit_model
+from .models import FittedModel, arrange_rows, fit_model
 from .preprocessing import FAMILIES, FeatureSpec, FittedPreprocessor, fit_preprocessor
 from .splits import stratified_folds, stratified_split
 
@@ -145,12 +145,19 @@ def prepare_folds(
         fit_rows = with_folds.where(F.col("fold") != k)
         valid_rows = with_folds.where(F.col("fold") == k)
         pre = fit_preprocessor(fit_rows, spec, family, scale=scale, vocab=vocab)
-        fit_data = materialize(pre.transform(fit_rows), f"{folder}/fold={k}/fit").cache()
+        fit_data = arrange_rows(materialize(pre.transform(fit_rows), f"{folder}/fold={k}/fit"), spec.key).cache()
         valid_data = materialize(pre.transform(valid_rows), f"{folder}/fold={k}/valid").cache()
         out.append(PreparedFold(k, pre, fit_rows, fit_data, valid_data, fit_data.count(), valid_data.count()))
     return out
 
 
+def release(folds: Sequence[PreparedFold]) -> None:
+    """Free the cached rows of ``folds``; they can still be read from their files."""
+    for fold in folds:
+        fold.fit_data.unpersist()
+        fold.valid_data.unpersist()
+
+
 def score_fold(fold: PreparedFold, family: str, params: Mapping[str, Any]) -> dict[str, Any]:
     """Fit on the fold's fitting rows, score its validation rows; a failure scores 0.0."""
     try:
@@ -228,7 +235,8 @@ def search_hyperparameters(
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     proposals = propose_trials(family, n_trials, seed)
-    folds = folds or prepare_folds(spark, train, spec, family, n_folds, seed, vocab=vocab)
+    own = [] if folds else prepare_folds(spark, train, spec, family, n_folds, seed, vocab=vocab)
+    folds = folds or own
     start = time.monotonic()
 
     def run(i_params):
@@ -244,6 +252,7 @@ def search_hyperparameters(
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         trials = list(pool.map(run, enumerate(proposals)))
+    release(own)
     return SearchResult(family, trials, folds)
 
 
@@ -312,6 +321,8 @@ class TuneResult:
     test_auc: float | None
     n_train: int
     n_test: int
+    test: DataFrame
+    predictions: DataFrame
 
 
 def tune_and_evaluate(
@@ -327,10 +338,14 @@ def tune_and_evaluate(
     parallelism: int = 4,
     vocab: Vocabulary | None = None,
 ) -> TuneResult:
-    """Split, search on training rows, refit the best trial, and score both parts."""
+    """Split, search on training rows, refit the best trial, and score both parts.
+
+    The result also holds the test rows and the predicted probability of each.
+    """
     _, train, test = holdout(spark, df, spec, test_size, seed)
     result = search_hyperparameters(spark, train, spec, family, n_trials, n_folds, timeout, seed, parallelism, vocab=vocab)
     best = result.best()
     model = refit_best(train, spec, result, vocab=vocab)
     n_train, n_test, train_auc, test_auc = holdout_scores(model, train, test)
-    return TuneResult(family, result, best["params"], best["cv_auc"], model, train_auc, test_auc, n_train, n_test)
+    return TuneResult(family, result, best["params"], best["cv_auc"], model, train_auc, test_auc, n_train, n_test,
+                      test, model.predict(test))

@@ -150,9 +150,8 @@ def kernel_density(long: DataFrame, keys: Sequence[str], grid: int = 200, extend
     Bandwidth ``h = s * n^(-1/5)`` with ``s`` the sample deviation. The grid
     has ``grid`` points from ``min - extend h`` to ``max + extend h``.
     Keys with fewer than two values or no spread give no rows.
-    Values are first collapsed to ``(value, count)``, then each distinct
-    value adds its kernel at every grid point, and the per-point sums are
-    pre-aggregated map-side, so the work is linear in distinct values.
+    Values are first collapsed to ``(value, count)``. The sums at the grid
+    points are columns of one aggregate, so each distinct value stays one row.
     Returns ``(keys..., point, x, density)``.
     """
     keys = list(keys)
@@ -169,17 +168,18 @@ def kernel_density(long: DataFrame, keys: Sequence[str], grid: int = 200, extend
         (F.col("vmax") + extend * F.col("h")).alias("g1"),
     ).select(*keys, "n", "h", "g0", "g1", ((F.col("g1") - F.col("g0")) / (grid - 1)).alias("gs"))
     distinct = vals.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    point = F.col("point")
-    x = F.when(point == grid, F.col("g1")).otherwise(F.col("g0") + (point - 1).cast("double") * F.col("gs"))
-    z = (x - F.col("value")) / F.col("h")
-    kern = F.col("cnt") * F.exp(-0.5 * z * z)
-    contrib = (
-        distinct.join(F.broadcast(params), keys)
-        .select(*keys, "n", "h", F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"), "value", "cnt", "g0", "g1", "gs")
-        .select(*keys, "n", "h", "point", x.alias("x"), kern.alias("k"))
-    )
+
+    def x(point: int) -> Column:
+        return F.col("g1") if point == grid else F.col("g0") + (point - 1) * F.col("gs")
+
+    def kernel(point: int) -> Column:
+        z = (x(point) - F.col("value")) / F.col("h")
+        return F.col("cnt") * F.exp(-0.5 * z * z)
+
+    points = range(1, grid + 1)
+    sums = distinct.join(F.broadcast(params), keys).groupBy(*keys, "n", "h", "g0", "g1", "gs").agg(
+        *[F.sum(kernel(p)).alias(f"k{p}") for p in points])
+    curve = F.array(*[F.struct(F.lit(p).alias("point"), x(p).alias("x"), F.col(f"k{p}").alias("ksum")) for p in points])
     sqrt_2pi = 2.5066282746310002
-    return contrib.groupBy(*keys, "point", "x", "n", "h").agg(F.sum("k").alias("ksum")).select(
-        *keys, F.col("point").cast("int").alias("point"), "x",
-        (F.col("ksum") / (F.col("n") * F.col("h") * sqrt_2pi)).alias("density"),
-    )
+    return sums.select(*keys, "n", "h", F.inline(curve)).select(
+        *keys, "point", "x", (F.col("ksum") / (F.col("n") * F.col("h") * sqrt_2pi)).alias("density"))

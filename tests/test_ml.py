@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.ml.evaluation import auc_value, roc_auc
 from ledgerlift.ml.models import fit_model, leaf_capped_depth
-from ledgerlift.ml.preprocessing import FeatureSpec, fit_medians, fit_preprocessor
+from ledgerlift.ml.preprocessing import FeatureSpec, class_weights, fit_medians, fit_preprocessor, fit_standardizer
 from ledgerlift.ml.splits import stratified_folds, stratified_split, holdout_quotas
-from ledgerlift.ml.tuning import propose_trials
+from ledgerlift.ml.tuning import propose_trials, tune_and_evaluate
 from ledgerlift.sources.tables import read_table
 
 
@@ -127,3 +127,46 @@ def test_boosting_learns_planted_signal(spark, small_dir):
     scored = model.predict(app)
     assert scored.where(F.col("prob_default").isNull()).count() == 0
     assert auc_value(scored, "prob_default", "TARGET") > 0.7
+
+
+def test_standardizer_of_known_columns(spark):
+    df = spark.createDataFrame([(1.0, 0.1, 0.0), (2.0, 0.1, 0.0), (6.0, 0.1, 1.0)], "a double, b double, c double")
+    found = fit_standardizer(df, ["a", "b", "c"])
+    assert found["a"] == pytest.approx((3.0, math.sqrt(14 / 3), math.sqrt(14 / 3)))
+    assert found["b"] == pytest.approx((0.1, 0.0, 1.0))
+    assert found["c"] == pytest.approx((1 / 3, math.sqrt(2) / 3, math.sqrt(2) / 3))
+    assert fit_standardizer(df.limit(0), ["a"]) == {"a": (0.0, 0.0, 1.0)}
+
+
+def test_class_weights_balance_the_classes(spark):
+    df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 2, "y int")
+    assert class_weights(df, "y") == {0: pytest.approx(8 / 12), 1: pytest.approx(2.0)}
+
+
+def _labelled(spark, rows=400):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(rows, 3))
+    y = (x[:, 0] + 0.5 * x[:, 1] + rng.normal(size=rows) > 0.5).astype(int)
+    return spark.createDataFrame([(i, int(t), *map(float, v)) for i, (t, v) in enumerate(zip(y, x))], "id int, y int, a double, b double, c double")
+
+
+@pytest.mark.parametrize("family, least_auc", [("random_forest", 0.8), ("gradient_boosting", 0.8), ("xgboost", 0.8)])
+def test_tree_fits_learn_and_ignore_how_rows_are_stored(spark, family, least_auc):
+    df = _labelled(spark)
+    spec = FeatureSpec("id", "y", ("a", "b", "c"), ())
+    pre = fit_preprocessor(df, spec, family)
+    params = {"n_estimators": 8, "max_depth": 3, "subsample": 0.7}
+    scores = []
+    for stored in (df.coalesce(1), df.repartition(7).orderBy(F.rand(1))):
+        scored = fit_model(pre, stored, family, params).predict(df)
+        assert auc_value(scored, "prob_default", "y") > least_auc
+        scores.append({r["id"]: round(r["prob_default"], 9) for r in scored.collect()})
+    assert scores[0] == scores[1]
+
+
+def test_tuning_returns_test_rows_and_predictions(spark):
+    result = tune_and_evaluate(spark, _labelled(spark), FeatureSpec("id", "y", ("a", "b", "c"), ()), "logistic", n_trials=2, n_folds=2)
+    rows = [(r["y"], r["prob_default"]) for r in result.predictions.collect()]
+    assert len(rows) == result.n_test == result.test.count() == 80
+    assert result.test_auc == pytest.approx(_brute_auc(rows), abs=1e-12)
+    assert all(not fold.fit_data.storageLevel.useMemory for fold in result.search.folds)
