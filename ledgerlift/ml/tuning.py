@@ -145,7 +145,7 @@ def prepare_folds(
         fit_rows = with_folds.where(F.col("fold") != k)
         valid_rows = with_folds.where(F.col("fold") == k)
         pre = fit_preprocessor(fit_rows, spec, family, scale=scale, vocab=vocab)
-        fit_data = arrange_rows(materialize(pre.transform(fit_rows), f"{folder}/fold={k}/fit"), spec.key).cache()
+        fit_data = arrange_rows(materialize(pre.transform(fit_rows), f"{folder}/fold={k}/fit"), spec.key, family).cache()
         valid_data = materialize(pre.transform(valid_rows), f"{folder}/fold={k}/valid").cache()
         out.append(PreparedFold(k, pre, fit_rows, fit_data, valid_data, fit_data.count(), valid_data.count()))
     return out
