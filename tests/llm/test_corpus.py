@@ -189,8 +189,9 @@ def test_near_copies_of_a_passage_share_a_class(spark):
     small, large = ({(r["doc"], r["start"], r["passage"], r["stays"]) for r in passages.shared_passages(table, bucket_rows=rows).collect()}
                     for rows in (2, 20_000))
     assert small == large and {doc for doc, *_ in small} == set(range(12))
-    classes = {passage for _, _, passage, _ in small}
-    assert sorted(passage for _, _, passage, stays in small if stays) == sorted(classes)
+    # A class may hold overlapping stretches of its keeper, so it is documents that are counted.
+    keepers = {(passage, doc) for doc, _, passage, stays in small if stays}
+    assert sorted(passage for passage, _ in keepers) == sorted({passage for _, _, passage, _ in small})
 
 
 def test_contained_items(spark, docs, texts):
