@@ -25,20 +25,22 @@ def split_crowded(filed: DataFrame, item: str, bucket_rows: int) -> DataFrame:
     return filed.join(crowded, "key", "left").select(F.explode(meetings).alias("key"), item)
 
 
-def whole_keys(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Batches sorted by ``key``, regrouped to about ``rows`` rows so that no key is cut in two."""
+def whole_keys(batches: Iterator[pa.RecordBatch], rows: int, most_bytes: float = float("inf")) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, regrouped to about ``rows`` rows or ``most_bytes`` so that no key is cut in two."""
     held: list[pa.RecordBatch] = []
-    size = 0
+    size = weight = 0
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= rows:
+        weight += batch.nbytes
+        if size >= rows or weight >= most_bytes:
             table = pa.Table.from_batches(held)
             keys = table["key"].to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut:
                 yield table.slice(0, cut)
             held, size = table.slice(cut).to_batches(), len(keys) - cut
+            weight = sum(b.nbytes for b in held)
     if size:
         yield pa.Table.from_batches(held)
 

@@ -1,8 +1,10 @@
-"""Passages that several documents share, found inside running text.
+"""Passages that several documents share, as paragraphs or inside running text.
 
-A paragraph here is a stretch of a fixed number of words. Paragraphs start where
-a shingle hash is the smallest among its neighbours, so a passage yields the
-same paragraphs in whatever text it stands. MinHash bands, tuned for recall,
+Paragraphs are the lines of a text and its blocks of lines between blank ones,
+whole and of any length. For passages inside running text, stretches of a fixed
+number of words count as paragraphs too. Those start where a shingle hash is the
+smallest among its neighbours, so a passage yields the same stretches in
+whatever text it stands. MinHash bands, tuned for recall,
 bring similar paragraphs together; colliding ones are joined and verified by
 the exact Jaccard similarity of their shingles, and connected components form
 the classes from which one occurrence stays.
@@ -24,7 +26,7 @@ from .bitmaps import bitmap_of, may_hold
 from .buckets import merge_roots, split_crowded, whole_keys
 from .common import keyed_texts, read_corpus_table, stage
 from .components import connected_components
-from .shingles import _PLACES, mixed, word_hashes
+from .shingles import _PLACES, SLICE_BYTES, mixed, word_hashes
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 24
@@ -35,7 +37,10 @@ RECALL = 0.95
 ROWS_A_BAND = 2
 BUCKET_ROWS = 20_000
 CHUNK_ROWS = 1 << 16
+CHUNK_BYTES = 1 << 24
 PAIRS_A_STEP = 1 << 15
+#: Sets of up to so many shingles are compared place by place, longer ones by search.
+SHORT_SET = 32
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_A_BAND) -> int:
@@ -67,40 +72,77 @@ def paragraph_starts(shingles: np.ndarray, rows: np.ndarray, length: int) -> np.
     return np.flatnonzero(chosen & (room >= length))
 
 
-def _shingled(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, first word and hash of each shingle."""
-    for _, _, rows, words in word_hashes(texts):
-        count = len(words) - SHINGLE_WORDS + 1
-        if count > 0:
-            whole = rows[:count] == rows[SHINGLE_WORDS - 1 :]
-            total = sum(words[i : i + count] * _PLACES[i] for i in range(SHINGLE_WORDS))
-            start = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            if whole.any():
-                yield rows[:count][whole], start[:count][whole], mixed(total)[whole]
+def _lined_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, line and hash of each word, for runs of whole texts."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, side="right")))
+        lines = pc.split_pattern(texts.slice(first, end - first), "\n")
+        line, words = (np.concatenate(part) for part in zip(*((r, w) for _, _, r, w in word_hashes(lines.flatten()))))
+        yield pc.list_parent_indices(lines).to_numpy()[line] + first, line, words
+        first = end
 
 
-def _content_names(shingles: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def _lines_and_blocks(rows: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each line, and of each block of several lines without a blank one between."""
+    step = np.diff(lines, prepend=-2)
+    line, block = np.flatnonzero(step), np.flatnonzero((step > 1) | (np.diff(rows, prepend=-1) != 0))
+    line_end, block_end = np.append(line[1:], len(rows)), np.append(block[1:], len(rows))
+    several = lines[block] != lines[block_end - 1]
+    return np.concatenate((line, block[several])), np.concatenate((line_end, block_end[several]))
+
+
+def _paragraphs_of(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, first word in it and number of words of each paragraph; all shingles; where each paragraph's start and end.
+
+    A paragraph of fewer words than a shingle is one shingle.
+    """
+    for rows, lines, words in _lined_words(texts):
+        if not len(words):
+            continue
+        count = max(0, len(words) - SHINGLE_WORDS + 1)
+        shingles = mixed(sum((words[i : i + count] * _PLACES[i] for i in range(SHINGLE_WORDS)), np.zeros(count, np.uint64)))
+        whole = np.flatnonzero(rows[:count] == rows[len(rows) - count :])
+        inside = whole[paragraph_starts(shingles[whole], rows[whole], length)] if len(whole) else whole
+        start, end = _lines_and_blocks(rows, lines)
+        size = end - start
+        brief = np.flatnonzero(size < SHINGLE_WORDS)
+        names = size[brief].astype(np.uint64) * _PLACES[-1]
+        for place in range(SHINGLE_WORDS - 1):
+            reach = size[brief] > place
+            names[reach] += words[start[brief[reach]] + place] * _PLACES[place]
+        first, last = start.copy(), end - SHINGLE_WORDS + 1
+        first[brief] = count + np.arange(len(brief))
+        last[brief] = first[brief] + 1
+        start, size = np.concatenate((start, inside)), np.concatenate((size, np.full(len(inside), length + SHINGLE_WORDS - 1)))
+        first, last = np.concatenate((first, inside)), np.concatenate((last, inside + length))
+        order = np.argsort(first, kind="stable")
+        start = start[order]
+        yield (rows[start], start - np.searchsorted(rows, rows[start]), size[order],
+               np.concatenate((shingles, mixed(names), np.zeros(1, np.uint64))), first[order], last[order])
+
+
+def _content_names(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles))))
-    return mixed(sums[at + length] - sums[at])
+    return mixed(sums[last] - sums[first])
 
 
 def _paragraphs(bands: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.random.default_rng(8).integers(1, 1 << 63, bands * ROWS_A_BAND, dtype=np.uint64)
         for batch in batches:
-            for rows, words, shingles in _shingled(batch.column("text")):
-                at = paragraph_starts(shingles, rows, length)
-                if not len(at):
-                    continue
-                least = [_sliding(mixed(shingles ^ s), length, np.minimum)[at] for s in seeds]
+            for rows, starts, sizes, shingles, first, last in _paragraphs_of(batch.column("text"), length):
+                bounds = np.stack((first, last), axis=1).ravel()
+                least = [np.minimum.reduceat(mixed(shingles ^ s), bounds)[::2] for s in seeds]
                 keys = np.stack([mixed(sum(h * _PLACES[i] for i, h in enumerate(least[b * ROWS_A_BAND : (b + 1) * ROWS_A_BAND])))
                                  + np.uint64(b) for b in range(bands)], axis=1)
-                origin = pa.array(rows[at])
+                origin = pa.array(rows)
                 yield pa.record_batch(
-                    [batch.column("doc").take(origin), batch.column("row").take(origin), pa.array(words[at].astype(np.int32)),
-                     pa.array(_content_names(shingles, at, length).view(np.int64)),
+                    [batch.column("doc").take(origin), batch.column("row").take(origin), pa.array(starts.astype(np.int32)),
+                     pa.array(sizes.astype(np.int32)), pa.array(_content_names(shingles, first, last).view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))],
-                    names=["doc", "row", "start", "content", "bands"])
+                    names=["doc", "row", "start", "words", "content", "bands"])
 
     return run
 
@@ -110,11 +152,10 @@ def _contents(bitmap: Broadcast, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _, shingles in _shingled(batch.column("text")):
-                at = paragraph_starts(shingles, rows, length)
-                names, first = np.unique(_content_names(shingles, at, length), return_index=True)
+            for _, _, _, shingles, first, last in _paragraphs_of(batch.column("text"), length):
+                names, at = np.unique(_content_names(shingles, first, last), return_index=True)
                 asked = may_hold(bitmap.value, names)
-                sets = [np.unique(shingles[i : i + length] >> np.uint64(32)).astype(np.int32) for i in at[first[asked]]]
+                sets = [np.unique(shingles[i:j] >> np.uint64(32)).astype(np.int32) for i, j in zip(first[at[asked]], last[at[asked]])]
                 yield pa.record_batch([pa.array(names[asked].view(np.int64)), pa.array(sets, pa.list_(pa.int32()))],
                                       names=["content", "shingles"])
 
@@ -145,6 +186,20 @@ def _shared_shingles(sets: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.n
     return shared
 
 
+def _shared_by_search(marks: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same for sets of any size; ``marks`` has the number of each set above its shingles, in order."""
+    shared, starts = np.zeros(len(a), np.int64), np.cumsum(sizes) - sizes
+    steps = np.flatnonzero(np.diff(np.cumsum(sizes[a]) >> 20)) + 1
+    for pairs in np.split(np.arange(len(a)), steps):
+        own = sizes[a[pairs]]
+        pair = np.repeat(np.arange(len(pairs)), own)
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(own) - own, own)
+        asked = marks[starts[a[pairs]][pair] + place] & 0xFFFFFFFF | b[pairs][pair] << 32
+        found = marks[np.minimum(np.searchsorted(marks, asked), len(marks) - 1)] == asked
+        shared[pairs] = np.bincount(pair[found], minlength=len(pairs))
+    return shared
+
+
 def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all contents that share a key and are similar enough; keys come sorted.
 
@@ -156,8 +211,10 @@ def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Arra
     values = shingles.flatten().to_numpy()
     owner = np.repeat(np.arange(len(keys)), sizes)
     inside = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    sets = np.full((len(keys), sizes.max(initial=0)), 1 << 40)
-    sets[owner, inside] = values
+    short = inside < SHORT_SET
+    sets = np.full((len(keys), min(SHORT_SET, sizes.max(initial=0))), 1 << 40)
+    sets[owner[short], inside[short]] = values[short]
+    marks = owner << 32 | values.view(np.uint32)
 
     tokens = mixed(keys.view(np.uint64)[owner] ^ mixed(values.astype(np.uint64)))
     _, token, counts = np.unique(tokens, return_inverse=True, return_counts=True)
@@ -175,8 +232,12 @@ def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Arra
             break
         a, b = row[alike], row[alike + shift]
         apart = root[node[a]] != root[node[b]]
+        apart &= np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9
         a, b = a[apart], b[apart]
-        shared = _shared_shingles(sets, sizes, a, b)
+        brief = np.maximum(sizes[a], sizes[b]) <= SHORT_SET
+        shared = np.zeros(len(a), np.int64)
+        shared[brief] = _shared_shingles(sets, sizes, a[brief], b[brief])
+        shared[~brief] = _shared_by_search(marks, sizes, a[~brief], b[~brief])
         near = shared >= similarity * (sizes[a] + sizes[b] - shared) - 1e-9
         merge_roots(root, node[a[near]], node[b[near]])
         shift += 1
@@ -189,7 +250,7 @@ def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Arra
 
 def _link_similar(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in whole_keys(batches, CHUNK_ROWS):
+        for bucket in whole_keys(batches, CHUNK_ROWS, CHUNK_BYTES):
             a, b = similar_in_buckets(bucket["key"].to_numpy(), bucket["content"].to_numpy(), bucket["shingles"].combine_chunks(), similarity)
             yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -218,21 +279,21 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``doc``, ``row``, ``start``, ``words``, ``passage`` and ``stays`` of each paragraph found in several documents.
 
     ``start`` counts words. Of each class of similar paragraphs the occurrence
-    in the smallest document ``stays``. Texts shorter than a paragraph and null
-    texts have none; rows that repeat an id count as one document.
+    in the smallest document ``stays``. ``paragraph_words`` is the length of
+    those inside running text. Blank and null texts have none; rows that repeat an id count as one document.
     """
     length = paragraph_words - SHINGLE_WORDS + 1
     texts, bands = keyed_texts(docs, id_col, text_col), bands_for(similarity, recall)
     paragraphs = stage(texts.mapInArrow(_paragraphs(bands, length), T.StructType([
         T.StructField("doc", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), T.StructField("start", T.IntegerType()),
-        T.StructField("content", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])), "paragraphs")
+        T.StructField("words", T.IntegerType()), T.StructField("content", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))])), "paragraphs")
     roots = connected_components(similar_contents(texts, paragraphs, similarity, length, bucket_rows))
     contents = (paragraphs.groupBy("content").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                 .join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("passage", F.coalesce("root", "content")))
     classes = contents.groupBy("passage").agg(F.min("low").alias("keeper"), F.max("high").alias("last")).where("keeper != last")
     repeated = contents.select("content", "passage").join(classes.select("passage", "keeper"), "passage")
     return paragraphs.join(repeated, "content").select(
-        "doc", "row", "start", F.lit(paragraph_words).alias("words"), "passage", (F.col("doc") == F.col("keeper")).alias("stays"))
+        "doc", "row", "start", "words", "passage", (F.col("doc") == F.col("keeper")).alias("stays"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,6 +194,27 @@ def test_near_copies_of_a_passage_share_a_class(spark):
     assert sorted(passage for passage, _ in keepers) == sorted({passage for _, _, passage, _ in small})
 
 
+def test_whole_paragraphs_are_compared(spark):
+    # Invented prose: lines of 3 to 60 words and a block of lines, copied or with one word changed, among unrelated lines.
+    rng = random.Random(12)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+    rows, wanted = [], set()
+    for case in range(40):
+        line = prose((3, 12, 30, 60)[case % 4])
+        near = [*line[:30], "changed", *line[31:]] if len(line) == 60 else line
+        for doc, own in ((2 * case, line), (2 * case + 1, near)):
+            rows.append((doc, "\n".join(" ".join(x) for x in (prose(10), own, prose(10)))))
+            wanted.add((doc, 10, len(line)))
+    block = [prose(9) for _ in range(8)]
+    for doc, word in ((100, "changed"), (101, "other")):
+        words = sum(block, [])
+        words[30] = word
+        rows.append((doc, "\n".join([" ".join(prose(10)), "", *(" ".join(words[i : i + 9]) for i in range(0, 72, 9)), " ", "end"])))
+        wanted.add((doc, 10, 72))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id int, text string"), recall=0.9999).collect()
+    assert wanted <= {(r["doc"], r["start"], r["words"]) for r in found}
+
+
 def test_contained_items(spark, docs, texts):
     long_words = LONG.split()
     items = {1: " ".join(long_words[4000:4030]), 2: "nowhere " * 3 + "to be found here", 3: "ß é 漢字", 4: None,
