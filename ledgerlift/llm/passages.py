@@ -7,18 +7,20 @@ smallest among its neighbours, so a passage yields the same stretches in
 whatever text it stands. MinHash bands, tuned for recall,
 bring similar paragraphs together; colliding ones are joined and verified by
 the exact Jaccard similarity of their shingles, and connected components form
-the classes from which one occurrence stays.
+the classes from which one occurrence stays. Each other occurrence is compared
+with that one word by word beyond its ends, so that passages are returned whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +41,16 @@ BUCKET_ROWS = 20_000
 CHUNK_ROWS = 1 << 16
 CHUNK_BYTES = 1 << 24
 PAIRS_A_STEP = 1 << 15
+#: Buckets are compared in so many shares, one after the other, as the shingles of all at once would fill the disks.
+SHARES = 3
 #: Sets of up to so many shingles are compared place by place, longer ones by search.
 SHORT_SET = 32
+#: Similar stretches may differ in so many of their first and last words, which count only if the texts agree there.
+EDGE_WORDS = 2
+#: Passages are followed so many words past the paragraphs found. In verbatim copies 49 would do: 50 hold a further paragraph.
+REACH = 100
+#: Words passed over on either side where copies differ, fewest first.
+_SKIPS = sorted(((i, j) for i in range(6) for j in range(6) if i + j), key=lambda s: (max(s), -min(s)))
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_A_BAND) -> int:
@@ -115,7 +125,8 @@ def _paragraphs_of(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, .
         first, last = start.copy(), end - SHINGLE_WORDS + 1
         first[brief] = count + np.arange(len(brief))
         last[brief] = first[brief] + 1
-        start, size = np.concatenate((start, inside)), np.concatenate((size, np.full(len(inside), length + SHINGLE_WORDS - 1)))
+        start = np.concatenate((start, inside + EDGE_WORDS))
+        size = np.concatenate((size, np.full(len(inside), length + SHINGLE_WORDS - 1 - 2 * EDGE_WORDS)))
         first, last = np.concatenate((first, inside)), np.concatenate((last, inside + length))
         order = np.argsort(first, kind="stable")
         start = start[order]
@@ -268,18 +279,131 @@ def similar_contents(texts: DataFrame, paragraphs: DataFrame, similarity: float,
                     .agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("key"), "passage-buckets")
     filed = paragraphs.select("content", "bands").mapInArrow(_colliding(broadcast(bitmap_of(buckets, "key"))), "content long, key long")
     filed = stage(filed.distinct().join(buckets, "key", "left_semi"), "passage-bands")
-    asked = broadcast(bitmap_of(filed, "content"))
-    contents = (texts.mapInArrow(_contents(asked, length), "content long, shingles array<int>").dropDuplicates(["content"]))
-    dealt = split_crowded(filed, "content", bucket_rows).join(contents, "content").select("key", "content", "shingles")
-    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_link_similar(similarity), "a long, b long")
+    links = []
+    for share in range(SHARES):
+        own = filed.where(F.pmod("key", F.lit(SHARES)) == share)
+        asked = broadcast(bitmap_of(own, "content"))
+        contents = texts.mapInArrow(_contents(asked, length), "content long, shingles array<int>").dropDuplicates(["content"])
+        dealt = split_crowded(own, "content", bucket_rows).join(contents, "content").select("key", "content", "shingles")
+        links.append(stage(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_link_similar(similarity), "a long, b long"),
+                           "passage-links"))
+    return reduce(DataFrame.union, links)
+
+
+def common_reach(a: bytes, b: bytes, shared: int, similarity: float) -> tuple[int, int]:
+    """How many words of ``a`` and of ``b`` continue a passage of ``shared`` shingles; words are 4 bytes each.
+
+    Differing words are passed over where a shingle matches behind them and the
+    passage stays similar enough.
+    """
+    i = j = lost = 0
+    reached = (0, 0)
+    while True:
+        begun = i
+        while i < len(a) and a[i : i + 4] == b[j : j + 4]:
+            i, j = i + 4, j + 4
+        shared += (i - begun) // 4
+        if i > begun and shared >= similarity * (shared + lost) - 1e-9:
+            reached = (i // 4, j // 4)
+        for x, y in _SKIPS:
+            ahead = a[i + 4 * x : i + 4 * (x + SHINGLE_WORDS)]
+            if len(ahead) == 4 * SHINGLE_WORDS and ahead == b[j + 4 * y : j + 4 * (y + SHINGLE_WORDS)]:
+                break
+        else:
+            return reached
+        i, j = i + 4 * x, j + 4 * y
+        shared -= SHINGLE_WORDS - 1
+        lost += x + y + 2 * (SHINGLE_WORDS - 1)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words before each span of a text, nearest first, and those after it."""
+    for batch in batches:
+        for rows, _, words in _lined_words(batch.column("text")):
+            brief = (words >> np.uint64(32)).astype(np.uint32)
+            texts, first = np.unique(rows, return_index=True)
+            found = [(row, span["start"], span["end"], brief[max(low, low + span["start"] - REACH) : low + span["start"]][::-1].tobytes(),
+                      brief[low + span["end"] : min(high, low + span["end"] + REACH)].tobytes())
+                     for text, low, high in zip(texts.tolist(), first.tolist(), [*first[1:].tolist(), len(rows)])
+                     for row in (batch.column("row")[text].as_py(),) for span in batch.column("spans")[text].as_py()]
+            if found:
+                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                                      names=["row", "start", "end", "before", "after"])
+
+
+def _extended(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, end, kept_start, kept_end = (batch.column(c).to_numpy() for c in ("start", "end", "kept_start", "kept_end"))
+            shingles = np.maximum(end - start - SHINGLE_WORDS + 1, 1).tolist()
+            sides = [np.array([common_reach(a, b, n, similarity) for a, b, n in zip(
+                batch.column(side).to_pylist(), batch.column(f"kept_{side}").to_pylist(), shingles)], np.int32).reshape(-1, 2)
+                for side in ("before", "after")]
+            yield pa.record_batch(
+                [*(batch.column(c) for c in ("doc", "row", "keeper", "kept_row")), pa.array(kept_start), pa.array(start - sides[0][:, 0]),
+                 pa.array(end + sides[1][:, 0]), pa.array(kept_start - sides[0][:, 1]), pa.array(kept_end + sides[1][:, 1])],
+                names=["doc", "row", "keeper", "kept_row", "at", "start", "end", "kept_start", "kept_end"])
+
+    return run
+
+
+def _numbered(spans: DataFrame, *within: str, gap: int = 0, parted=None) -> DataFrame:
+    """``spans`` with a column ``span`` that is equal for those that touch, or lie at most ``gap`` words apart."""
+    order = Window.partitionBy(*within).orderBy("start", "end")
+    apart = F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    apart = apart if parted is None else apart | parted(order)
+    return (spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("span", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("apart"))
+
+
+def whole_passages(texts: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """The passages that the paragraphs ``found`` belong to, from end to end.
+
+    Paragraphs in a row that match paragraphs in a row are taken together, and
+    their surroundings are compared with those of the occurrence that stays.
+    """
+    kept = (found.where("doc = keeper").groupBy("passage").agg(F.min(F.struct("row", "start", "end")).alias("kept"))
+            .select("passage", F.col("kept.row").alias("kept_row"), F.col("kept.start").alias("kept_start"), F.col("kept.end").alias("kept_end")))
+    pairs = (found.join(kept, "passage").where("not (doc <=> keeper and row = kept_row and start = kept_start and end = kept_end)")
+             .drop("passage").distinct())
+    shifted = lambda order: F.col("start") - F.col("kept_start") != F.lag(F.col("end") - F.col("kept_end")).over(order)
+    pairs = _numbered(pairs, "doc", "row", "keeper", "kept_row", gap=START_WINDOW - PARAGRAPH_WORDS + 2 * EDGE_WORDS, parted=shifted)
+    pairs = stage(pairs.groupBy("doc", "row", "keeper", "kept_row", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_start").alias("kept_start"), F.max("kept_end").alias("kept_end"))
+        .drop("span"), "passage-pairs")
+
+    asked = pairs.select("row", "start", "end").union(pairs.select("kept_row", "kept_start", "kept_end")).distinct()
+    asked = asked.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    around = stage(texts.select("row", "text").dropDuplicates(["row"]).join(asked, "row").mapInArrow(
+        _surroundings, "row long, start int, end int, before binary, after binary"), "passage-surroundings")
+    kept_around = around.toDF("kept_row", "kept_start", "kept_end", "kept_before", "kept_after")
+    kind = pairs.schema["doc"].dataType
+    # A stretch that overlaps a similar one of its own text would be followed along itself.
+    itself = F.expr("doc <=> keeper and row = kept_row and start < kept_end and kept_start < end")
+    sides = pairs.join(around, ["row", "start", "end"]).join(kept_around, ["kept_row", "kept_start", "kept_end"]).withColumns(
+        {side: F.when(itself, F.lit(b"")).otherwise(F.col(side)) for side in ("before", "after")})
+    whole = stage(sides.mapInArrow(
+        _extended(similarity), T.StructType([T.StructField("doc", kind), T.StructField("row", T.LongType()), T.StructField("keeper", kind),
+                                             T.StructField("kept_row", T.LongType()),
+                                             *(T.StructField(c, T.IntegerType()) for c in ("at", "start", "end", "kept_start", "kept_end"))])),
+        "whole-passages")
+
+    stays = _numbered(whole.groupBy("keeper", "kept_row", "at").agg(F.min("kept_start").alias("start"), F.max("kept_end").alias("end")),
+                      "keeper", "kept_row").withColumn("passage", F.xxhash64("keeper", "kept_row", "span"))
+    others = whole.select("doc", "row", "start", "end", "keeper", "kept_row", "at").join(
+        stays.select("keeper", "kept_row", "at", "passage"), ["keeper", "kept_row", "at"])
+    others = _numbered(others, "doc", "row", "keeper", "passage")
+    both = stays.select(F.col("keeper").alias("doc"), F.col("kept_row").alias("row"), "keeper", "passage", "span", "start", "end").union(
+        others.select("doc", "row", "keeper", "passage", "span", "start", "end"))
+    return both.groupBy("doc", "row", "keeper", "passage", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
                     recall: float = RECALL, paragraph_words: int = PARAGRAPH_WORDS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """``doc``, ``row``, ``start``, ``words``, ``passage`` and ``stays`` of each paragraph found in several documents.
+    """``doc``, ``row``, ``start``, ``words``, ``passage`` and ``stays`` of each passage found in several documents.
 
-    ``start`` counts words. Of each class of similar paragraphs the occurrence
-    in the smallest document ``stays``. ``paragraph_words`` is the length of
+    ``start`` counts words. Of each passage the occurrence in the smallest
+    document ``stays``. ``paragraph_words`` is the length of
     those inside running text. Blank and null texts have none; rows that repeat an id count as one document.
     """
     length = paragraph_words - SHINGLE_WORDS + 1
@@ -292,11 +416,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("passage", F.coalesce("root", "content")))
     classes = contents.groupBy("passage").agg(F.min("low").alias("keeper"), F.max("high").alias("last")).where("keeper != last")
     repeated = contents.select("content", "passage").join(classes.select("passage", "keeper"), "passage")
-    return paragraphs.join(repeated, "content").select(
-        "doc", "row", "start", "words", "passage", (F.col("doc") == F.col("keeper")).alias("stays"))
+    found = stage(paragraphs.join(repeated, "content").select(
+        "doc", "row", "start", (F.col("start") + F.col("words")).alias("end"), "passage", "keeper"), "passage-paragraphs")
+    return whole_passages(texts, found, similarity).select(
+        "doc", "row", "start", (F.col("end") - F.col("start")).alias("words"), "passage", F.col("doc").eqNullSafe(F.col("keeper")).alias("stays"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs that several documents share: where they stand, their class, and which document keeps it."""
+    """Passages that several documents share: where they stand, which are the same, and which document keeps it."""
     return shared_passages(read_corpus_table(spark, tables_dir, "documents")).select(
         F.col("doc").alias("doc_id"), "start", "words", "passage", "stays")

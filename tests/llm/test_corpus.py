@@ -209,12 +209,27 @@ def test_whole_paragraphs_are_compared(spark):
     for doc, word in ((100, "changed"), (101, "other")):
         words = sum(block, [])
         words[30] = word
-        rows.append((doc, "\n".join([" ".join(prose(10)), "", *(" ".join(words[i : i + 9]) for i in range(0, 72, 9)), " ", "end"])))
+        rows.append((doc, "\n".join([" ".join(prose(10)), "", *(" ".join(words[i : i + 9]) for i in range(0, 72, 9)), " ", *prose(1)])))
         wanted.add((doc, 10, 72))
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id int, text string"), recall=0.9999).collect()
     assert wanted <= {(r["doc"], r["start"], r["words"]) for r in found}
 
 
+def test_passages_are_returned_from_end_to_end(spark):
+    # Invented prose: passages of 100 words inside lines of unrelated words, copied or with two words changed.
+    rng = random.Random(13)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+    rows, wanted = [], set()
+    for case in range(30):
+        passage = prose(100)
+        near = [*passage[:20], "changed", *passage[21:80], "changed", *passage[81:]] if case % 2 else passage
+        for doc, own in ((2 * case, passage), (2 * case + 1, near)):
+            rows.append((doc, " ".join([*prose(30 + doc), *own, *prose(40)])))
+            wanted.add((doc, 30 + doc, 100, doc % 2 == 0))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r["doc"], r["start"], r["words"], r["stays"]) for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_contained_items(spark, docs, texts):
     long_words = LONG.split()
     items = {1: " ".join(long_words[4000:4030]), 2: "nowhere " * 3 + "to be found here", 3: "ß é 漢字", 4: None,
