@@ -63,8 +63,8 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
     for pair in _PAIR.finditer(text):
         kind = pair.lastgroup
         span, name = pair.span(kind), pair["name"]
-        if kind == "bare" and (alias := _REFERENCE.fullmatch(pair["bare"])) and alias[1] in literals:
-            span = literals[alias[1]]
+        if kind == "bare" and (alias := _REFERENCE.fullmatch(pair["bare"])):
+            span = literals.get(alias[0]) or literals.get(alias[1], span)
         literals[name] = span
         reached[span] = max(reached.get(span, 0.0), name_score(name))
     return [s for s, score in reached.items() if score and score + literal_score(text[slice(*s)]) >= LEAST_SCORE]

@@ -230,6 +230,14 @@ def test_passages_are_returned_from_end_to_end(spark):
     assert {(r["doc"], r["start"], r["words"], r["stays"]) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_literals_reach_names_through_prefixed_names():
+    # A made-up credential.
+    literal = "Zk3vQ9xTt7Lm2"
+    for prefix in ("self.", "this.", "config.", ""):
+        text = f'{prefix}raw = "{literal}"\ndb_pwd = {prefix}raw\n'
+        assert [text[start:end] for start, _, end in secrets.find_secrets(text)] == [literal]
+
+
 def test_contained_items(spark, docs, texts):
     long_words = LONG.split()
     items = {1: " ".join(long_words[4000:4030]), 2: "nowhere " * 3 + "to be found here", 3: "ß é 漢字", 4: None,
