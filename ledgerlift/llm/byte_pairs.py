@@ -31,7 +31,7 @@ from .common import read_corpus_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: What a task remembers of words and of pairs of tokens, and the longest text it splits at once.
-KNOWN_WORDS, KNOWN_PAIRS, SLICE_CHARS = 1 << 19, 1 << 20, 1 << 20
+KNOWN_WORDS, KNOWN_PAIRS, SLICE_CHARS = 1 << 18, 1 << 18, 1 << 18
 #: Moves the last symbol of a word out of the alphabet of all others.
 _WORD_END = 0x1000
 
@@ -156,14 +156,11 @@ class BytePairs:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.words = WordIds(Merges(spec["model"]))
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in spec["added_tokens"]}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        names = {number: token for token, number in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        #: All tokens end to end, each with a space behind it, and where each begins.
-        self.table = pa.array([names[i] + " " for i in range(len(names))], pa.large_string())
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
@@ -188,13 +185,29 @@ class BytePairs:
             return b"".join(map(self.words.__getitem__, self.word.findall(lower)))
         except NewCharacter:
             # The library's own Unicode tables decide.
-            words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+            library = load_library(self.path)
+            words = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))
             return b"".join(self.words.of_bytes(word) for word, _ in words)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The tokens of ``ids`` in UTF-8, parted by a space."""
-        texts = self.table.take(pa.array(ids))
-        return texts.buffers()[2].to_pybytes()[:-1] if len(ids) else b""
+
+load_library = cache(Tokenizer.from_file)
+
+
+@cache
+def offset_table(path: str) -> pa.Array:
+    """All tokens end to end, each with a space behind it, and where each begins."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    names = {number: token for token, number in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names[i] + " " for i in range(len(names))], pa.string())
+
+
+def decode_ids(table: pa.Array, ids: np.ndarray) -> bytes:
+    """The tokens of ``ids`` in UTF-8, parted by a space."""
+    found = bytearray()
+    for first in range(0, len(ids), SLICE_CHARS):
+        found += table.take(pa.array(ids[first : first + SLICE_CHARS])).buffers()[2]
+    return bytes(found[:-1])
 
 
 @cache
@@ -218,9 +231,11 @@ def encode(text: Column, tokenizer: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         pairs = load_byte_pairs(path)
-        found = [pairs.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))
+        found, ends = bytearray(), [0]
+        for text in texts:
+            found += pairs.encode(text.as_py() or "")
+            ends.append(len(found) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "<i4")))
 
     # Marked so, the optimizer never encodes a text twice for two uses of its ids.
     return run.asNondeterministic()(text)
@@ -236,11 +251,11 @@ def decode(ids: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def run(arrays: pa.Array) -> pa.Array:
-        pairs = load_byte_pairs(path)
+        table = offset_table(path)
         bounds, flat = arrays.offsets.to_numpy(), arrays.values.to_numpy()
         known = arrays.is_valid().to_numpy(zero_copy_only=False)
-        texts = [pairs.decode(flat[a:b]) if k else b"" for a, b, k in zip(bounds[:-1], bounds[1:], known)]
-        return pa.array(texts, pa.binary()).cast(pa.string())
+        texts = (decode_ids(table, flat[a:b]) if k else b"" for a, b, k in zip(bounds[:-1], bounds[1:], known))
+        return pa.array(texts, pa.string(), size=len(arrays))
 
     return run.asNondeterministic()(ids)
 
