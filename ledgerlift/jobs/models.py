@@ -148,8 +148,7 @@ def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = FeatureSpec.from_frame(app, KEY, LABEL)
     _, train, _ = tuning.holdout(spark, app, spec)
     folds = tuning.prepare_folds(spark, train, spec, "logistic", 5)
-    rows = tuning.cross_validate(spark, folds, "logistic", tuning.BASELINE_PARAMS["logistic"])
-    tuning.release(folds)
+    rows = tuning.cross_validate(folds, "logistic", tuning.BASELINE_PARAMS["logistic"])
     return spark.createDataFrame(
         [(r["fold"], r["n_fit"], r["n_valid"], r["auc"], r["status"]) for r in rows], tuning.FOLD_SCHEMA
     )
@@ -253,32 +252,26 @@ LEADERBOARD_SCHEMA = (
     "experiment string, model_type string, rank_in_experiment int, cv_auc double, train_auc double, test_auc double"
 )
 
-# (experiment, family, trials, folds)
-LEADERBOARD_RUNS = (
-    ("BASELINE", "logistic", 10, 3),
-    ("BASELINE", "random_forest", 10, 3),
-    ("BASELINE", "gradient_boosting", 10, 3),
-    ("BASELINE", "xgboost", 30, 3),
-    ("BASELINE", "lightgbm", 30, 3),
-    ("FULL", "xgboost", 15, 3),
-    ("FULL", "lightgbm", 15, 3),
-)
+# Trials of each family in both experiments, all scored on three folds.
+LEADERBOARD_TRIALS = {
+    "BASELINE": {"logistic": 10, "random_forest": 10, "gradient_boosting": 10, "xgboost": 30, "lightgbm": 30},
+    "FULL": {"xgboost": 15, "lightgbm": 15},
+}
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune every family on the application table, and the boosted ones on the full feature table."""
     from ..session import materialize, run_folder
 
-    app = _application(spark, tables_dir)
-    full = materialize(build_feature_table(tables(spark, tables_dir, CREDIT_TABLES)), f"{run_folder(spark, 'leaderboard')}/full")
-    rows = []
-    for experiment, family, n_trials, n_folds in LEADERBOARD_RUNS:
-        df = app if experiment == "BASELINE" else full
-        spec = FeatureSpec.from_frame(df, KEY, LABEL)
-        vocab = fit_vocabulary(df, spec.categorical) if family in ("xgboost", "lightgbm") else None
-        res = tuning.tune_and_evaluate(spark, df, spec, family, n_trials=n_trials, n_folds=n_folds,
-                                       parallelism=parallelism, vocab=vocab)
-        rows.append((experiment, family, res.cv_auc, res.train_auc, res.test_auc))
+    def run(experiment: str) -> list[tuple]:
+        df = _application(spark, tables_dir)
+        if experiment == "FULL":
+            df = materialize(build_feature_table(tables(spark, tables_dir, CREDIT_TABLES)), f"{run_folder(spark, 'leaderboard')}/full")
+        results = tuning.tune_families(spark, df, FeatureSpec.from_frame(df, KEY, LABEL), LEADERBOARD_TRIALS[experiment], n_folds=3)
+        return [(experiment, r.family, r.cv_auc, r.train_auc, r.test_auc) for r in results]
+
+    with ThreadPoolExecutor(2) as pool:
+        rows = [row for found in pool.map(run, LEADERBOARD_TRIALS) for row in found]
     frame = spark.createDataFrame(rows, "experiment string, model_type string, cv_auc double, train_auc double, test_auc double")
     w = Window.partitionBy("experiment").orderBy(F.col("test_auc").desc_nulls_last(), F.col("model_type"))
     return frame.select("experiment", "model_type", F.row_number().over(w).cast("int").alias("rank_in_experiment"),

@@ -1,7 +1,7 @@
 """Preprocessing fitted on training rows and applied to any rows.
 
 Every fitted object holds a few scalars per column (a vocabulary, medians,
-means and scales, fill values), computed by one aggregate and applied as a
+means and scales), computed by one aggregate and applied as a
 single projection, so test rows never influence them and scoring is
 row-wise.
 """
@@ -89,22 +89,14 @@ class FittedPreprocessor:
     vocab: Vocabulary
     medians: Mapping[str, float] = field(default_factory=dict)
     scales: Mapping[str, tuple[float, float, float]] = field(default_factory=dict)
-    fills: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     feature_names: tuple[str, ...] = ()
-    max_categories: int = 2
 
     def raw_features(self) -> list[tuple[str, "F.Column"]]:
         """``(readable name, expression)`` of every feature before scaling."""
         spec = self.spec
         cols = []
         if self.family in NATIVE_CATEGORY_FAMILIES:
-            for c in spec.numeric:
-                if c not in self.fills:
-                    continue
-                low, high = self.fills[c]
-                v = F.col(c).cast("double")
-                cols.append((f"{c}__lo", F.coalesce(v, F.lit(low))))
-                cols.append((f"{c}__hi", F.coalesce(v, F.lit(high))))
+            cols += [(c, F.coalesce(F.col(c).cast("double"), F.lit(float("nan")))) for c in spec.numeric]
             for c, expr, _ in index_columns(self.vocab):
                 cols.append((f"{c}__idx", expr.cast("double")))
         else:
@@ -115,7 +107,7 @@ class FittedPreprocessor:
         return cols
 
     def features(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Key, label, ``keep`` and the feature columns (safe names), all non-NULL doubles."""
+        """Key, label, ``keep`` and the feature columns (safe names), all non-NULL doubles; NaN is a gap left open."""
         spec = self.spec
         cats = {f"{c}__idx": k for c, _, k in index_columns(self.vocab)} if self.family in NATIVE_CATEGORY_FAMILIES else {}
         cols = []
@@ -129,6 +121,17 @@ class FittedPreprocessor:
                 cols.append(expr.alias(name))
         return df.select(spec.key, spec.label, *keep, *cols)
 
+    def categories(self) -> list[int]:
+        """Of each feature the number of its categories, or 0 for a number."""
+        if self.family not in NATIVE_CATEGORY_FAMILIES:
+            return [0] * len(self.feature_names)
+        return [0] * len(self.spec.numeric) + [k for _, _, k in index_columns(self.vocab)]
+
+    def arrays(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Key, label, ``keep`` and all ``features`` as one array of doubles."""
+        cells = [F.col(name) for name in self.feature_names]
+        return self.features(df, keep).select(self.spec.key, self.spec.label, *keep, F.array(*cells).cast("array<double>").alias("features"))
+
     def transform(self, df: DataFrame, vector: str = "features", keep: Sequence[str] = ()) -> DataFrame:
         """Key, label, ``keep`` and one assembled feature vector."""
         feats = self.features(df, keep)
@@ -148,28 +151,15 @@ def fit_preprocessor(
     One-hot families: vocabulary (unless given), medians of the numeric
     inputs, and, when ``scale`` (default: logistic only), population means
     and deviations of every feature after filling. Native-category
-    families: vocabulary for category indices, and for each numeric input
-    two fill values, below the training minimum and above the maximum, so a
-    tree split can send missing values either way.
+    families: vocabulary for category indices; numeric inputs keep their gaps,
+    which each tree split sends the better way.
     """
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     vocab = vocab if vocab is not None else fit_vocabulary(train, spec.categorical)
     if family in NATIVE_CATEGORY_FAMILIES:
-        row = train.agg(
-            *[e for i, c in enumerate(spec.numeric) for e in (F.min(c).alias(f"a{i}"), F.max(c).alias(f"b{i}"))]
-        ).first() if spec.numeric else None
-        fills = {}
-        for i, c in enumerate(spec.numeric):
-            lo, hi = row[f"a{i}"], row[f"b{i}"]
-            if lo is None:
-                continue
-            span = max(float(hi) - float(lo), 1.0)
-            fills[c] = (float(lo) - span, float(hi) + span)
-        max_cat = max([len(v) + 1 for v in vocab.levels.values()] or [2])
-        pre = FittedPreprocessor(spec, family, vocab, fills=fills, max_categories=max_cat)
-        names = unique_clean_names(n for n, _ in pre.raw_features())
-        return FittedPreprocessor(spec, family, vocab, fills=fills, feature_names=tuple(names), max_categories=max_cat)
+        pre = FittedPreprocessor(spec, family, vocab)
+        return FittedPreprocessor(spec, family, vocab, feature_names=tuple(unique_clean_names(n for n, _ in pre.raw_features())))
     medians = fit_medians(train, spec.numeric)
     pre = FittedPreprocessor(spec, family, vocab, medians=medians)
     names = unique_clean_names(n for n, _ in pre.raw_features())

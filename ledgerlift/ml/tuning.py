@@ -1,15 +1,13 @@
 """Holdout evaluation, cross-validation and seeded hyper-parameter search.
 
-The search is a loop of small Spark jobs driven from the driver: trial
-parameters are proposed by a seeded generator (so a seed always proposes
-the same trials), each trial is scored by cross-validated ROC-AUC, and the
-best trial is refit on all training rows.
-
-Work shared by all trials is done once: the folds are fixed, and each
-fold's preprocessing (vocabulary, medians, scales, fill values) is fitted
-once on its fitting rows and the assembled feature vectors are written
-and re-read, so trials only fit models. Trials run on a small thread pool
-so that Spark can schedule several fits at once.
+Trial parameters are proposed by a seeded generator (so a seed always proposes
+the same trials), each trial is scored by cross-validated ROC-AUC, and the best
+trial is refit on all training rows.
+
+All trials and folds are fitted together. The folds are fixed; the preprocessing
+of each is fitted once on its fitting rows, and the feature arrays are written.
+Logistic regressions then share their passes over the rows, tree ensembles share
+binned rows, and one ranking scores every trial of every fold.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -29,10 +28,13 @@ from pyspark.sql import types as T
 
 from ..operators.encoding import Vocabulary
 from ..session import materialize, run_folder
-from .evaluation import auc_value, roc_auc
-from .models import FittedModel, arrange_rows, fit_model
-from .preprocessing import FAMILIES, FeatureSpec, FittedPreprocessor, fit_preprocessor
+from .boosting import BinnedRows, Fit, TreeEnsemble, bin_rows, fit_binning, fit_ensembles, score
+from .evaluation import roc_auc
+from .logistic import LogisticFit, fit_together, logistic_score
+from .models import FittedModel, fit_model
+from .preprocessing import FAMILIES, NATIVE_CATEGORY_FAMILIES, FeatureSpec, FittedPreprocessor, class_weights, fit_preprocessor
 from .splits import stratified_folds, stratified_split
+from .trees import TreeParams
 
 SEED = 42
 
@@ -117,13 +119,17 @@ def propose_trials(family: str, n_trials: int, seed: int = SEED) -> list[dict[st
 
 @dataclass
 class PreparedFold:
+    """Rows of one fold as feature arrays; ``error`` says why its preprocessing failed."""
+
     fold: int
-    pre: FittedPreprocessor
-    fit_rows: DataFrame      # raw fitting rows (for class counts)
-    fit_data: DataFrame      # key, label, features
-    valid_data: DataFrame
     n_fit: int
     n_valid: int
+    pre: FittedPreprocessor | None = None
+    fit_data: DataFrame | None = None      # key, label, features
+    valid_data: DataFrame | None = None
+    class_weights: tuple[float, float] = (1.0, 1.0)
+    binned: BinnedRows | None = None
+    error: str | None = None
 
 
 def prepare_folds(
@@ -137,50 +143,92 @@ def prepare_folds(
     scale: bool | None = None,
     folder: str | None = None,
 ) -> list[PreparedFold]:
-    """Fold assignment plus, per fold, preprocessing fitted on the other folds and written once."""
+    """Fold assignment plus, per fold, preprocessing fitted on the other folds and written once.
+
+    A fold whose preprocessing fails is kept with its error; all its fits then fail.
+    """
     folder = folder or run_folder(spark, "folds")
     with_folds = materialize(stratified_folds(train, spec.key, spec.label, n_folds, seed), f"{folder}/rows")
-    out = []
-    for k in range(n_folds):
-        fit_rows = with_folds.where(F.col("fold") != k)
-        valid_rows = with_folds.where(F.col("fold") == k)
-        pre = fit_preprocessor(fit_rows, spec, family, scale=scale, vocab=vocab)
-        fit_data = arrange_rows(materialize(pre.transform(fit_rows), f"{folder}/fold={k}/fit"), spec.key, family).cache()
-        valid_data = materialize(pre.transform(valid_rows), f"{folder}/fold={k}/valid").cache()
-        out.append(PreparedFold(k, pre, fit_rows, fit_data, valid_data, fit_data.count(), valid_data.count()))
-    return out
-
-
-def release(folds: Sequence[PreparedFold]) -> None:
-    """Free the cached rows of ``folds``; they can still be read from their files."""
-    for fold in folds:
-        fold.fit_data.unpersist()
-        fold.valid_data.unpersist()
-
-
-def score_fold(fold: PreparedFold, family: str, params: Mapping[str, Any]) -> dict[str, Any]:
-    """Fit on the fold's fitting rows, score its validation rows; a failure scores 0.0."""
-    try:
-        model = fit_model(fold.pre, fold.fit_rows, family, params, prepared=fold.fit_data)
-        scored = model.model.transform(fold.valid_data)
-        from pyspark.ml.functions import vector_to_array
-
-        scored = scored.select(fold.pre.spec.label, vector_to_array("probability")[1].alias("p"))
-        auc = auc_value(scored, "p", fold.pre.spec.label)
-        return {"fold": fold.fold, "n_fit": fold.n_fit, "n_valid": fold.n_valid,
-                "auc": float(auc) if auc is not None else 0.0, "status": "ok", "error": None}
-    except Exception as exc:  # a failing fit is a scored outcome, not a crash
-        return {"fold": fold.fold, "n_fit": fold.n_fit, "n_valid": fold.n_valid,
-                "auc": 0.0, "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:500]}
+    sizes = {r["fold"]: r["count"] for r in with_folds.groupBy("fold").count().collect()}
+
+    def prepare(k: int) -> PreparedFold:
+        fold = PreparedFold(k, sum(sizes.values()) - sizes.get(k, 0), sizes.get(k, 0))
+        try:
+            fit_rows = with_folds.where(F.col("fold") != k)
+            fold.pre = fit_preprocessor(fit_rows, spec, family, scale=scale, vocab=vocab)
+            both = materialize(fold.pre.arrays(with_folds, keep=["fold"]), f"{folder}/fold={k}")
+            fold.fit_data, fold.valid_data = both.where(F.col("fold") != k), both.where(F.col("fold") == k)
+            weights = class_weights(fit_rows, spec.label)
+            fold.class_weights = weights.get(0, 1.0), weights.get(1, 1.0)
+            if family != "logistic":
+                binning = fit_binning(fold.fit_data, "features", fold.pre.categories())
+                fold.binned = bin_rows(fold.fit_data, spec.key, spec.label, "features", binning)
+        except Exception as problem:  # a failing fold is a scored outcome, not a crash
+            fold.error = f"{type(problem).__name__}: {problem}"[:500]
+        return fold
+
+    with ThreadPoolExecutor(n_folds) as pool:
+        return list(pool.map(prepare, range(n_folds)))
+
+
+def fit_trials(folds: Sequence[PreparedFold], family: str, trials: Sequence[Mapping[str, Any]]) -> list[list[Fit | LogisticFit]]:
+    """``[fold][trial]``: every trial fitted on the fitting rows of every fold, all together."""
+
+    def weights(fold: PreparedFold, params: Mapping[str, Any]) -> tuple[float, float]:
+        balanced = params.get("class_weight") == "balanced"
+        return fold.class_weights if balanced else (1.0, float(params.get("scale_pos_weight", 1.0)))
+
+    good = [f for f in folds if not f.error]
+    if family == "logistic":
+        fits = {f.fold: [LogisticFit(f.fold, float(p.get("C", 1.0)), weights(f, p)) for p in trials] for f in good}
+        # Folds differ in their vocabularies; shorter arrays are filled up with zeros, which no coefficient follows.
+        width = max((len(f.pre.feature_names) for f in good), default=0)
+        filled = F.concat("features", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("features")))
+        rows = [f.fit_data.select(F.lit(f.fold).alias("table"), F.col(f.pre.spec.label).cast("double").alias("y"), filled.alias("features")) for f in good]
+        if rows:
+            fit_together(reduce(DataFrame.unionByName, rows), [x for own in fits.values() for x in own], width)
+        for f in good:
+            for fit in fits[f.fold]:
+                if fit.coefficients is not None:
+                    fit.coefficients = np.append(fit.coefficients[: len(f.pre.feature_names)], fit.coefficients[-1])
+    else:
+        fits = {f.fold: [Fit(place, TreeParams.of(family, p, weights(f, p))) for p in trials] for place, f in enumerate(good)}
+        fit_ensembles([f.binned for f in good], [x for own in fits.values() for x in own])
+    failed = Fit if family != "logistic" else LogisticFit
+    return [fits.get(f.fold) or [failed(0, TreeParams() if failed is Fit else 1.0, error=f.error) for _ in trials] for f in folds]
+
+
+def score_trials(folds: Sequence[PreparedFold], family: str, trials: Sequence[Mapping[str, Any]]) -> list[list[dict[str, Any]]]:
+    """``[trial][fold]``: size of both parts of the fold, exact AUC on its validation rows, status and error.
+
+    A fit that fails, or a fold that cannot be prepared, scores 0.0.
+    """
+    fits = fit_trials(folds, family, trials)
+    scored = []
+    for fold, own in zip(folds, fits):
+        done = [t for t, fit in enumerate(own) if not fit.error]
+        if done:
+            if family == "logistic":
+                chances = logistic_score(F.col("features"), [own[t].coefficients for t in done])
+            else:
+                chances = score(F.col("features"), [TreeEnsemble(tuple(own[t].trees), fold.binned.binning, own[t].params) for t in done])
+            cells = fold.valid_data.select(F.col(fold.pre.spec.label).alias("y"), F.posexplode(chances).alias("place", "p"))
+            scored.append(cells.select(F.lit(fold.fold).alias("fold"), F.get(F.array(*map(F.lit, done)), "place").alias("trial"), "y", "p"))
+    aucs = {}
+    if scored:
+        rows = materialize(reduce(DataFrame.unionByName, scored), run_folder(scored[0].sparkSession, "trial-scores"))
+        aucs = {(r["trial"], r["fold"]): r["auc"] for r in roc_auc(rows, "p", "y", by=["fold", "trial"]).collect()}
+    return [[{"fold": fold.fold, "n_fit": fold.n_fit, "n_valid": fold.n_valid, "auc": float(aucs.get((t, fold.fold)) or 0.0),
+              "status": "failed" if own[t].error else "ok", "error": own[t].error} for fold, own in zip(folds, fits)]
+            for t in range(len(trials))]
 
 
 FOLD_SCHEMA = "fold int, n_fit long, n_valid long, auc double, status string"
 
 
-def cross_validate(
-    spark: SparkSession, folds: Sequence[PreparedFold], family: str, params: Mapping[str, Any]
-) -> list[dict[str, Any]]:
-    return [score_fold(f, family, params) for f in folds]
+def cross_validate(folds: Sequence[PreparedFold], family: str, params: Mapping[str, Any]) -> list[dict[str, Any]]:
+    """One parameter set scored on every fold."""
+    return score_trials(folds, family, [params])[0]
 
 
 TRIALS_SCHEMA = T.StructType([
@@ -223,37 +271,34 @@ def search_hyperparameters(
     n_folds: int = 5,
     timeout: float | None = None,
     seed: int = SEED,
-    parallelism: int = 4,
+    wave: int = 8,
     vocab: Vocabulary | None = None,
     folds: list[PreparedFold] | None = None,
 ) -> SearchResult:
     """Score seeded trials by mean fold AUC under a trial budget and a time budget.
 
-    A trial whose fits fail scores 0.0 with state ``failed``. Trials not
-    started before ``timeout`` seconds are recorded as ``skipped``.
+    A trial with a failed fit scores 0.0 with state ``failed``. Under a
+    ``timeout``, trials go ``wave`` at a time, and those not started within so
+    many seconds are recorded as ``skipped``; otherwise all go together.
     """
     if family not in FAMILIES:
         raise ValueError(f"unknown model family {family!r}")
     proposals = propose_trials(family, n_trials, seed)
-    own = [] if folds else prepare_folds(spark, train, spec, family, n_folds, seed, vocab=vocab)
-    folds = folds or own
+    folds = folds or prepare_folds(spark, train, spec, family, n_folds, seed, vocab=vocab)
     start = time.monotonic()
-
-    def run(i_params):
-        i, params = i_params
-        t0 = time.monotonic()
-        if timeout is not None and t0 - start > timeout:
-            return {"trial": i, "params": params, "cv_auc": None, "state": "skipped", "error": None, "seconds": 0.0}
-        res = cross_validate(spark, folds, family, params)
-        failed = [r for r in res if r["status"] != "ok"]
-        cv = float(np.mean([r["auc"] for r in res])) if not failed else 0.0
-        return {"trial": i, "params": params, "cv_auc": cv, "state": "failed" if failed else "ok",
-                "error": failed[0]["error"] if failed else None, "seconds": time.monotonic() - t0}
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        trials = list(pool.map(run, enumerate(proposals)))
-    release(own)
-    return SearchResult(family, trials, folds)
+    trials: list[dict[str, Any]] = []
+    size = max(1, wave if timeout is not None else n_trials)
+    for first in range(0, n_trials, size):
+        group, begun = proposals[first : first + size], time.monotonic()
+        if timeout is not None and begun - start > timeout:
+            trials += [{"params": p, "cv_auc": None, "state": "skipped", "error": None, "seconds": 0.0} for p in group]
+            continue
+        for params, parts in zip(group, score_trials(folds, family, group)):
+            errors = [r["error"] for r in parts if r["status"] != "ok"]
+            trials.append({"params": params, "cv_auc": 0.0 if errors else float(np.mean([r["auc"] for r in parts])),
+                           "state": "failed" if errors else "ok", "error": errors[0] if errors else None,
+                           "seconds": time.monotonic() - begun})
+    return SearchResult(family, [{"trial": i, **t} for i, t in enumerate(trials)], folds)
 
 
 def holdout(
@@ -335,17 +380,51 @@ def tune_and_evaluate(
     test_size: float = 0.2,
     timeout: float | None = None,
     seed: int = SEED,
-    parallelism: int = 4,
+    wave: int = 8,
     vocab: Vocabulary | None = None,
 ) -> TuneResult:
     """Split, search on training rows, refit the best trial, and score both parts.
 
     The result also holds the test rows and the predicted probability of each.
     """
+    return tune_families(spark, df, spec, {family: n_trials}, n_folds, test_size, timeout, seed, wave, vocab)[0]
+
+
+def tune_families(
+    spark: SparkSession,
+    df: DataFrame,
+    spec: FeatureSpec,
+    families: Mapping[str, int],
+    n_folds: int = 5,
+    test_size: float = 0.2,
+    timeout: float | None = None,
+    seed: int = SEED,
+    wave: int = 8,
+    vocab: Vocabulary | None = None,
+) -> list[TuneResult]:
+    """:func:`tune_and_evaluate` for several families, each with its number of trials.
+
+    All share one split; families with the same preprocessing share their folds.
+    """
     _, train, test = holdout(spark, df, spec, test_size, seed)
-    result = search_hyperparameters(spark, train, spec, family, n_trials, n_folds, timeout, seed, parallelism, vocab=vocab)
-    best = result.best()
-    model = refit_best(train, spec, result, vocab=vocab)
-    n_train, n_test, train_auc, test_auc = holdout_scores(model, train, test)
-    return TuneResult(family, result, best["params"], best["cv_auc"], model, train_auc, test_auc, n_train, n_test,
-                      test, model.predict(test))
+    kinds: dict[str, list[str]] = {}
+    for family in families:
+        kind = "native" if family in NATIVE_CATEGORY_FAMILIES else "scaled" if family == "logistic" else "filled"
+        kinds.setdefault(kind, []).append(family)
+
+    def tune(family: str, folds: list[PreparedFold]) -> TuneResult:
+        result = search_hyperparameters(spark, train, spec, family, families[family], n_folds, timeout, seed, wave, vocab, folds)
+        best = result.best()
+        model = refit_best(train, spec, result, vocab=vocab)
+        n_train, n_test, train_auc, test_auc = holdout_scores(model, train, test)
+        return TuneResult(family, result, best["params"], best["cv_auc"], model, train_auc, test_auc, n_train, n_test,
+                          test, model.predict(test))
+
+    def tune_kind(same: list[str]) -> list[TuneResult]:
+        folds = prepare_folds(spark, train, spec, same[0], n_folds, seed, vocab=vocab)
+        with ThreadPoolExecutor(len(same)) as pool:
+            return list(pool.map(lambda family: tune(family, folds), same))
+
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        found = {result.family: result for results in pool.map(tune_kind, kinds.values()) for result in results}
+    return [found[family] for family in families]

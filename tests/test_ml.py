@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.ml.evaluation import auc_value, roc_auc
-from ledgerlift.ml.models import fit_model, leaf_capped_depth
+from ledgerlift.ml.models import fit_model
 from ledgerlift.ml.preprocessing import FeatureSpec, class_weights, fit_medians, fit_preprocessor, fit_standardizer
 from ledgerlift.ml.splits import stratified_folds, stratified_split, holdout_quotas
-from ledgerlift.ml.tuning import propose_trials, tune_and_evaluate
+from ledgerlift.ml.tuning import cross_validate, fit_trials, prepare_folds, propose_trials, tune_and_evaluate, tune_families
 from ledgerlift.sources.tables import read_table
 
 
@@ -113,7 +113,7 @@ def test_trials_are_seeded_and_in_bounds():
     assert a != propose_trials("lightgbm", 5, seed=1)
     for t in a:
         assert 20 <= t["num_leaves"] <= 150 and 0.01 <= t["learning_rate"] <= 0.3
-        assert 2 ** leaf_capped_depth(t["max_depth"], t["num_leaves"]) <= t["num_leaves"]
+        assert 1e-8 <= t["reg_alpha"] <= 10 and 1e-8 <= t["reg_lambda"] <= 10
     with pytest.raises(ValueError):
         propose_trials("perceptron", 1)
 
@@ -123,7 +123,7 @@ def test_boosting_learns_planted_signal(spark, small_dir):
     spec = FeatureSpec.from_frame(app)
     pre = fit_preprocessor(app, spec, "lightgbm")
     model = fit_model(pre, app, "lightgbm", {"n_estimators": 10, "max_depth": 3, "num_leaves": 7, "scale_pos_weight": 3.0})
-    assert model.model.getMaxDepth() == 2
+    assert max(tree.leaves for tree in model.model.trees) <= 7
     scored = model.predict(app)
     assert scored.where(F.col("prob_default").isNull()).count() == 0
     assert auc_value(scored, "prob_default", "TARGET") > 0.7
@@ -170,3 +170,30 @@ def test_tuning_returns_test_rows_and_predictions(spark):
     assert len(rows) == result.n_test == result.test.count() == 80
     assert result.test_auc == pytest.approx(_brute_auc(rows), abs=1e-12)
     assert all(not fold.fit_data.storageLevel.useMemory for fold in result.search.folds)
+
+
+def test_families_tuned_together_score_like_alone(spark):
+    df, spec = _labelled(spark, 200), FeatureSpec("id", "y", ("a", "b", "c"), ())
+    both = tune_families(spark, df, spec, {"xgboost": 2, "lightgbm": 1}, n_folds=2)
+    alone = tune_and_evaluate(spark, df, spec, "lightgbm", n_trials=1, n_folds=2)
+    assert [r.family for r in both] == ["xgboost", "lightgbm"]
+    assert (both[1].cv_auc, both[1].test_auc) == (alone.cv_auc, alone.test_auc)
+
+
+def test_a_failing_fold_scores_zero(spark):
+    df = _labelled(spark, 100)
+    folds = prepare_folds(spark, df, FeatureSpec("id", "y", ("a", "no such column"), ()), "logistic", 2)
+    found = cross_validate(folds, "logistic", {"C": 1.0})
+    assert [(r["auc"], r["status"], r["n_fit"] + r["n_valid"]) for r in found] == [(0.0, "failed", 100)] * 2
+    assert all(r["error"] for r in found)
+
+
+def test_trials_fitted_together_equal_single_fits(spark):
+    df, spec = _labelled(spark, 300), FeatureSpec("id", "y", ("a", "b", "c"), ())
+    folds = prepare_folds(spark, df, spec, "logistic", 2)
+    trials = [{"C": 0.01}, {"C": 5.0, "class_weight": "balanced"}]
+    parted = stratified_folds(df, "id", "y", 2)
+    for fold, fits in zip(folds, fit_trials(folds, "logistic", trials)):
+        for params, fit in zip(trials, fits):
+            single = fit_model(fold.pre, parted.where(F.col("fold") != fold.fold), "logistic", params).model
+            assert np.allclose(fit.coefficients, np.r_[single.coefficients.toArray(), single.intercept], atol=2e-3)
