@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_columns
 from ..ml import tuning
+from ..ml.evaluation import permutation_importance
 from ..ml.preprocessing import FeatureSpec, fit_medians
 from ..ml.splits import stratified_folds as folds_of
 from ..ml.splits import stratified_split as split_of
 from ..operators.encoding import fit_vocabulary
+from ..operators.filtering import sparse_columns
 from ..operators.quantiles import exact_quantiles
 from ..plans.bureau import bureau_features
 from ..plans.feature_table import build_feature_table
+from ..session import materialize, run_folder
 from ..sources.tables import CREDIT_TABLES
 from .common import table, tables
 
@@ -134,9 +137,8 @@ def score_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default probability of every applicant from the logistic baseline fitted on training rows."""
     app = _application(spark, tables_dir)
     spec = FeatureSpec.from_frame(app, KEY, LABEL)
-    vocab = fit_vocabulary(app, spec.categorical)
     split, train, _ = tuning.holdout(spark, app, spec)
-    pre = tuning.fit_preprocessor(train, spec, "logistic", scale=True, vocab=vocab)
+    pre = tuning.fit_preprocessor(train, spec, "logistic", scale=True)
     model = tuning.fit_model(pre, train, "logistic", tuning.BASELINE_PARAMS["logistic"])
     scored = model.predict(app)
     return scored.join(split.select(KEY, "is_test"), KEY).select(KEY, LABEL, "is_test", "prob_default")
@@ -184,6 +186,27 @@ def tune_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tuned_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probability of every test applicant by the tuned and refitted logistic model."""
+    return _tune_logistic(spark, tables_dir).predictions
+
+
+def full_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of the full feature table, ranked by how much a boosted model relies on it.
+
+    The model is fitted on training applicants; a column's importance is the
+    test AUC that is lost when its values alone are shuffled.
+    """
+    folder = run_folder(spark, "importance")
+    full = materialize(build_feature_table(tables(spark, tables_dir, CREDIT_TABLES)), folder)
+    spec = FeatureSpec.from_frame(full, KEY, LABEL)
+    _, train, test = tuning.holdout(spark, full, spec)
+    model = tuning.fit_model(tuning.fit_preprocessor(train, spec, "xgboost"), train, "xgboost", tuning.BASELINE_PARAMS["xgboost"])
+    # One row per column of the table.
+    order = Window.orderBy(F.desc_nulls_last("auc_drop"), "feature")
+    return permutation_importance(model, test).select(F.row_number().over(order).alias("rank"), "feature", "auc_drop")
+
+
 def refit_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit the best logistic trial on all training rows and describe the fitted model."""
     res = _tune_logistic(spark, tables_dir)
@@ -215,9 +238,6 @@ VARIANTS = (
 
 def compare_variants(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """Holdout AUC of the baseline models across weighting, sparse-column dropping and the bureau block."""
-    from ..operators.filtering import sparse_columns
-    from ..session import materialize, run_folder
-
     t = tables(spark, tables_dir, ["application", "bureau", "bureau_balance"])
     app = t["application"]
     folder = run_folder(spark, "variants")
@@ -261,8 +281,6 @@ LEADERBOARD_TRIALS = {
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune every family on the application table, and the boosted ones on the full feature table."""
-    from ..session import materialize, run_folder
-
     def run(experiment: str) -> list[tuple]:
         df = _application(spark, tables_dir)
         if experiment == "FULL":

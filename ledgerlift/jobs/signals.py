@@ -8,7 +8,7 @@ bounded by the schema (classes, status levels, columns), not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_columns
@@ -144,6 +144,66 @@ def card_utilization_by_target(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+# ------------------------------------------------------------ late payments
+
+LATE_PAYMENT_SHARE_BY_TARGET_SQL = """
+WITH per_client AS (
+  SELECT SK_ID_CURR, avg(CASE WHEN DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT THEN 1.0 ELSE 0.0 END) AS s
+  FROM installments_payments
+  WHERE DAYS_INSTALMENT IS NOT NULL AND DAYS_ENTRY_PAYMENT IS NOT NULL GROUP BY SK_ID_CURR
+)
+SELECT a.TARGET, count(*) AS n_clients, avg(s) AS mean, stddev_samp(s) AS std, min(s) AS min,
+       quantile_cont(s, 0.25) AS q25, quantile_cont(s, 0.5) AS median, quantile_cont(s, 0.75) AS q75, max(s) AS max
+FROM per_client p JOIN application a ON a.SK_ID_CURR = p.SK_ID_CURR
+GROUP BY a.TARGET
+"""
+
+
+def late_payment_share_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of each client's share of payments made after the due day, per default class.
+
+    Only payments with a due day and a paid day count, so missed ones do not.
+    Clients without any are left out; every other client weighs the same.
+    Payments collapse to one row per client before they meet the labels.
+    """
+    paid = table(spark, tables_dir, "installments_payments").select(
+        CLIENT_KEY, (F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).cast("double").alias("late"))
+    per_client = paid.where(F.col("late").isNotNull()).groupBy(CLIENT_KEY).agg(F.avg("late").alias("share"))
+    rows = per_client.join(_labels(spark, tables_dir), CLIENT_KEY).select(LABEL, "share")
+    basic = rows.groupBy(LABEL).agg(
+        F.count(F.lit(1)).alias("n_clients"), F.avg("share").alias("mean"), F.stddev_samp("share").alias("std"),
+        F.min("share").alias("min"), F.max("share").alias("max"))
+    names = {0.25: "q25", 0.5: "median", 0.75: "q75"}
+    quartiles = exact_quantiles(rows, ["share"], list(names), by=[LABEL]).groupBy(LABEL).agg(
+        *[F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(name) for q, name in names.items()])
+    return basic.join(quartiles, LABEL).select(LABEL, "n_clients", "mean", "std", "min", *names.values(), "max")
+
+
+# ------------------------------------------------------------ earlier outcomes
+
+PREVIOUS_OUTCOME_MIX_BY_TARGET_SQL = """
+SELECT a.TARGET, p.NAME_CONTRACT_STATUS, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY a.TARGET) AS share
+FROM previous_application p JOIN application a ON a.SK_ID_CURR = p.SK_ID_CURR
+WHERE p.NAME_CONTRACT_STATUS IS NOT NULL
+GROUP BY a.TARGET, p.NAME_CONTRACT_STATUS
+"""
+
+
+def previous_outcome_mix_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each outcome among the earlier applications of defaulted and of repaid applicants.
+
+    An earlier application counts once, so clients with many weigh more. Those
+    without an outcome or of unknown clients drop out. They collapse to one row
+    per client and outcome before they meet the labels.
+    """
+    status = "NAME_CONTRACT_STATUS"
+    per_client = (table(spark, tables_dir, "previous_application").where(F.col(status).isNotNull())
+                  .groupBy(CLIENT_KEY, status).agg(F.count(F.lit(1)).alias("n")))
+    mix = per_client.join(_labels(spark, tables_dir), CLIENT_KEY).groupBy(LABEL, status).agg(F.sum("n").alias("n"))
+    # One row per class and outcome is left.
+    return mix.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(LABEL)))
+
+
 # ------------------------------------------------------------ wide table profile
 
 def feature_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

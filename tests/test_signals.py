@@ -20,6 +20,8 @@ from .conftest import assert_matches_sql, data_root
 SQL_CASES = [
     (signals.bureau_status_mix_by_target, signals.BUREAU_STATUS_MIX_BY_TARGET_SQL, ["TARGET", "STATUS"]),
     (signals.card_utilization_by_target, signals.CARD_UTILIZATION_BY_TARGET_SQL, ["TARGET"]),
+    (signals.late_payment_share_by_target, signals.LATE_PAYMENT_SHARE_BY_TARGET_SQL, ["TARGET"]),
+    (signals.previous_outcome_mix_by_target, signals.PREVIOUS_OUTCOME_MIX_BY_TARGET_SQL, ["TARGET", "NAME_CONTRACT_STATUS"]),
 ]
 
 
@@ -74,6 +76,19 @@ def test_status_mix_by_hand(spark):
     }
 
 
+def test_late_shares_by_hand(spark):
+    folder = tempfile.mkdtemp(prefix="late-shares-", dir="/tmp")
+    _write(spark, folder, "application", [_app_row(k, 0) for k in range(1, 6)])
+    blank = {f.name: None for f in SCHEMAS["installments_payments"].fields}
+    paid = lambda client, late, rows: [blank | {"SK_ID_CURR": client, "SK_ID_PREV": 1, "DAYS_INSTALMENT": -9.0,
+                                                "DAYS_ENTRY_PAYMENT": -8.0 if i < late else -9.0} for i in range(rows)]
+    missed = blank | {"SK_ID_CURR": 5, "SK_ID_PREV": 1, "DAYS_INSTALMENT": -9.0}
+    _write(spark, folder, "installments_payments", [*paid(1, 0, 3), *paid(2, 1, 10), *paid(3, 1, 5), *paid(4, 1, 2), missed])
+    row, = signals.late_payment_share_by_target(spark, folder).collect()
+    assert (row["n_clients"], row["min"], row["max"]) == (4, 0.0, 0.5)
+    assert (row["q25"], row["median"], row["mean"]) == pytest.approx((0.075, 0.15, 0.2))
+
+
 def test_feature_table_profile_brute_force(spark, small_dir):
     got = signals.feature_table_profile(spark, small_dir).toPandas().set_index("column_name")
     wide = build_feature_table(tables(spark, small_dir, CREDIT_TABLES))
