@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_columns
 from ..ml import tuning
-from ..ml.evaluation import permutation_importance
+from ..ml.evaluation import permutation_importance, score_bands
 from ..ml.preprocessing import FeatureSpec, fit_medians
 from ..ml.splits import stratified_folds as folds_of
 from ..ml.splits import stratified_split as split_of
@@ -144,6 +144,11 @@ def score_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.join(split.select(KEY, "is_test"), KEY).select(KEY, LABEL, "is_test", "prob_default")
 
 
+def score_band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenth of the test applicants by predicted risk: defaults caught, good applicants lost, defaults expected."""
+    return score_bands(score_applicants(spark, tables_dir).where("is_test"), "prob_default", LABEL, KEY)
+
+
 def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold CV AUC of the logistic model, refitting all preprocessing inside each fold."""
     app = _application(spark, tables_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import numeric_columns
+from .moments import pair_moments
 from .quantiles import exact_quantiles, long_values, quantile_lookup, quantiles_of_long
 
 
@@ -271,51 +272,27 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str, k: float = 1.5) -> Da
     )
 
 
-def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Co-moments of each column pair over rows where both are present, in long form."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
-    )
-    x, y = F.col("x"), F.col("y")
-    return df.select(F.inline(cells)).groupBy("col_a", "col_b").agg(
-        F.regr_count(y, x).cast("long").alias("n_pairs"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-    )
-
-
 def pearson(sxx: Column, syy: Column, sxy: Column) -> Column:
     """Pearson r from centred sums; NULL when either side has no spread."""
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], batch: int = 400) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair, each on the rows where both are present.
 
-    ``(col_a, col_b, r, n_pairs)``, diagonal included. The unordered pairs
-    are computed in batches of ``batch`` pairs per aggregate (each pair
-    carries four co-moment buffers) and mirrored.
+    ``(col_a, col_b, r, n_pairs)``, diagonal included. Each unordered pair is
+    computed once and mirrored.
     """
     cols = list(cols)
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
-    parts = [_pair_stats(df, pairs[s : s + batch]) for s in range(0, len(pairs), batch)]
-    stats = parts[0]
-    for p in parts[1:]:
-        stats = stats.unionByName(p)
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    stats = pair_moments(df, {c: F.col(c) for c in cols}).where(order[F.col("col_a")] <= order[F.col("col_b")])
     r = F.when(
         F.col("col_a") == F.col("col_b"),
         F.when((F.col("n_pairs") >= 2) & (F.col("sxx") > 0), F.lit(1.0)),
     ).otherwise(pearson(F.col("sxx"), F.col("syy"), F.col("sxy")))
-    upper = stats.select("col_a", "col_b", r.alias("r"), "n_pairs")
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n_pairs"
-    )
-    return upper.unionByName(lower)
+    both = F.array(F.struct("col_a", "col_b"), F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b")))
+    ways = F.when(F.col("col_a") == F.col("col_b"), F.slice(both, 1, 1)).otherwise(both)
+    return stats.select(F.inline(ways), r.alias("r"), "n_pairs")
 
 
 def top_correlated_pairs(corr: DataFrame, cols: Sequence[str], k: int = 15) -> DataFrame:
@@ -338,15 +315,10 @@ def top_correlated_pairs(corr: DataFrame, cols: Sequence[str], k: int = 15) -> D
 
 
 def label_correlation(df: DataFrame, features: Mapping[str, Column], label: str) -> DataFrame:
-    """``(feature, r, n)``: Pearson r of each feature expression with the label, in long form."""
-    cells = F.array(*[F.struct(F.lit(name).alias("feature"), e.cast("double").alias("x")) for name, e in features.items()])
-    long = df.select(F.col(label).cast("double").alias("y"), F.inline(cells))
-    x, y = F.col("x"), F.col("y")
-    stats = long.groupBy("feature").agg(
-        F.regr_count(y, x).cast("long").alias("n"), F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
-    )
-    return stats.select("feature", pearson(F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"), "n")
+    """``(feature, r, n)``: Pearson r of each feature expression with the label."""
+    stats = pair_moments(df, features, {label: F.col(label)})
+    return stats.select(F.col("col_a").alias("feature"), pearson(F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"),
+                        F.col("n_pairs").alias("n"))
 
 
 def top_by_abs(df: DataFrame, value: str, name: str, k: int) -> DataFrame:
