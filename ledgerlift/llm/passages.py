@@ -45,6 +45,8 @@ PAIRS_A_STEP = 1 << 15
 SHARES = 3
 #: Sets of up to so many shingles are compared place by place, longer ones by search.
 SHORT_SET = 32
+#: So many pairs found too different are kept in mind, to spare comparing them again.
+REMEMBERED = 1 << 16
 #: Similar stretches may differ in so many of their first and last words, which count only if the texts agree there.
 EDGE_WORDS = 2
 #: Passages are followed so many words past the paragraphs found. In verbatim copies 49 would do: 50 hold a further paragraph.
@@ -158,6 +160,18 @@ def _paragraphs(bands: int, length: int):
     return run
 
 
+def _shingle_sets(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[pa.ListArray]:
+    """The different shingles, 32 bits of each in order, from each ``first`` up to its ``last``; many sets at a time."""
+    sizes = last - first
+    for run in np.split(np.arange(len(first)), np.flatnonzero(np.diff(np.cumsum(sizes) >> 20)) + 1):
+        owner = np.repeat(np.arange(len(run)), sizes[run])
+        at = np.arange(len(owner)) + np.repeat(first[run] - np.cumsum(sizes[run]) + sizes[run], sizes[run])
+        marks = np.sort(owner << 32 | (shingles[at] >> np.uint64(32)).astype(np.int64))
+        marks = marks[np.diff(marks, prepend=-1) != 0]
+        ends = np.cumsum(np.bincount(marks >> 32, minlength=len(run)))
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(marks.astype(np.uint32).view(np.int32)))
+
+
 def _contents(bitmap: Broadcast, length: int):
     """Shingles of the paragraphs whose content the bitmap may hold."""
 
@@ -166,9 +180,11 @@ def _contents(bitmap: Broadcast, length: int):
             for _, _, _, shingles, first, last in _paragraphs_of(batch.column("text"), length):
                 names, at = np.unique(_content_names(shingles, first, last), return_index=True)
                 asked = may_hold(bitmap.value, names)
-                sets = [np.unique(shingles[i:j] >> np.uint64(32)).astype(np.int32) for i, j in zip(first[at[asked]], last[at[asked]])]
-                yield pa.record_batch([pa.array(names[asked].view(np.int64)), pa.array(sets, pa.list_(pa.int32()))],
-                                      names=["content", "shingles"])
+                sets, names = _shingle_sets(shingles, first[at[asked]], last[at[asked]]), names[asked].view(np.int64)
+                done = 0
+                for some in sets:
+                    yield pa.record_batch([pa.array(names[done : done + len(some)]), some], names=["content", "shingles"])
+                    done += len(some)
 
     return run
 
@@ -211,12 +227,29 @@ def _shared_by_search(marks: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np
     return shared
 
 
+def _parities(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """256 bits for each set, of which every shingle flips one, so two sets differ in at least as many shingles as bits."""
+    flips, word = np.uint64(1) << (values & 63).astype(np.uint64), values >> 6 & 3
+    starts = np.cumsum(sizes) - sizes
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, flips, np.uint64(0)), starts) for w in range(4)], axis=1)
+
+
+def _still_open(token: np.ndarray, root: np.ndarray, shift: int) -> np.ndarray:
+    """Which entries of the sorted ``token`` stand in a run that is longer than ``shift`` and not yet of one root."""
+    if not len(token):
+        return np.zeros(0, bool)
+    first = np.flatnonzero(np.diff(token, prepend=-1))
+    size = np.diff(np.append(first, len(token)))
+    return np.repeat((size > shift) & (np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)), size)
+
+
 def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all contents that share a key and are similar enough; keys come sorted.
 
     Two similar sets differ in few shingles, so they share one of the few that
-    are rarest in the bucket. Only sets that do are compared, and only while no
-    link joins them yet, so links never outnumber contents.
+    are rarest in the bucket. Only sets that do are compared, only while no
+    link joins them yet, so links never outnumber contents, and only if bits that
+    bound their difference from below allow it.
     """
     sizes = shingles.value_lengths().to_numpy()
     values = shingles.flatten().to_numpy()
@@ -229,32 +262,41 @@ def similar_in_buckets(keys: np.ndarray, contents: np.ndarray, shingles: pa.Arra
 
     tokens = mixed(keys.view(np.uint64)[owner] ^ mixed(values.astype(np.uint64)))
     _, token, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.lexsort((token, counts[token], owner))
-    rare = order[inside < (sizes - np.ceil(similarity * sizes - 1e-9) + 1)[owner]]
-    rare = rare[np.argsort(token[rare], kind="stable")]
-    token, row = token[rare], owner[rare]
+    rarity = np.empty(len(counts), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    rare = np.sort(owner * len(counts) + rarity[token])[inside < (sizes - np.ceil(similarity * sizes - 1e-9) + 1)[owner]]
+    row, token = np.divmod(rare, max(1, len(counts)))
+    token, row = np.divmod(np.sort(token * len(keys) + row), max(1, len(keys)))
+    sketches, most_apart = _parities(values, sizes), (1 - similarity) / (1 + similarity)
 
     names, node = np.unique(contents, return_inverse=True)
     root = np.arange(len(names))
+    refused = np.zeros(0, np.int64)
     shift = 1
-    while len(token) > shift:
-        alike = np.flatnonzero(token[shift:] == token[:-shift])
-        if not len(alike):
+    while True:
+        if shift & shift - 1 == 0:
+            kept = _still_open(token, root[node[row]], shift)
+            token, row = token[kept], row[kept]
+        if len(token) <= shift:
             break
+        alike = np.flatnonzero(token[shift:] == token[:-shift])
         a, b = row[alike], row[alike + shift]
         apart = root[node[a]] != root[node[b]]
         apart &= np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b]) - 1e-9
         a, b = a[apart], b[apart]
+        near = np.bitwise_count(sketches[a] ^ sketches[b]).sum(1) <= most_apart * (sizes[a] + sizes[b]) + 1e-9
+        # Long sets that are not quite similar meet again under many of their shingles.
+        pairs = np.unique(a[near] * len(keys) + b[near])
+        pairs = pairs[~np.isin(pairs, refused)]
+        a, b = np.divmod(pairs, len(keys))
         brief = np.maximum(sizes[a], sizes[b]) <= SHORT_SET
         shared = np.zeros(len(a), np.int64)
         shared[brief] = _shared_shingles(sets, sizes, a[brief], b[brief])
         shared[~brief] = _shared_by_search(marks, sizes, a[~brief], b[~brief])
         near = shared >= similarity * (sizes[a] + sizes[b] - shared) - 1e-9
         merge_roots(root, node[a[near]], node[b[near]])
+        refused = np.concatenate((refused[-REMEMBERED:], pairs[~near]))
         shift += 1
-        if shift & shift - 1 == 0:
-            kept = np.bincount(token)[token] > shift
-            token, row = token[kept], row[kept]
     tied = np.flatnonzero(root != np.arange(len(names)))
     return names[tied], names[root[tied]]
 
