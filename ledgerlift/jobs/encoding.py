@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import sanitize_name_column, string_columns, unique_clean_names
-from ..operators.encoding import fit_vocabulary, index_categoricals as index_of, one_hot, split_label, vocabulary_table
+from ..operators.encoding import (
+    fit_vocabulary, index_by_dictionary, level_dictionary, one_hot, split_label, vocabulary_table,
+)
 from ..operators.filtering import drop_sparse_columns
 from ..sources.tables import SCHEMAS
 from .common import table
@@ -72,7 +74,7 @@ def index_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each applicant string column as an integer index of its sorted levels (NULL gets the next index)."""
     app = table(spark, tables_dir, "application")
     cols = string_columns(app)
-    return index_of(app.select("SK_ID_CURR", *cols), fit_vocabulary(app, cols), with_metadata=False)
+    return index_by_dictionary(app.select("SK_ID_CURR", *cols), level_dictionary(app, cols), cols, with_metadata=False)
 
 
 SANITIZED_FEATURE_NAMES_SQL = "\nUNION ALL ".join(
@@ -103,12 +105,12 @@ def prepare_features(
     label are never dropped.
     """
     src = drop_sparse_columns(df, threshold, keep=(key, label)) if drop else df
-    vocab = fit_vocabulary(src, string_columns(src, exclude=(key, label)))
+    cols = string_columns(src, exclude=(key, label))
     if encode:
-        out = one_hot(src, vocab, null_level=True)
+        out = one_hot(src, fit_vocabulary(src, cols), null_level=True)
         out = out.toDF(*unique_clean_names(out.columns))
     else:
-        out = index_of(src, vocab)
+        out = index_by_dictionary(src, level_dictionary(src, cols), cols)
     return split_label(out, label, key)
 
 

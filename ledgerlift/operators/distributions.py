@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from .quantiles import quantile_lookup
 
+CELLS_PER_BANDWIDTH = 32
+SERIES_TERMS = 6
+
 
 def _bin_index(v: Column, lo: Column, hi: Column, step: Column, bins: Column) -> Column:
     """1-based equal-width bin of ``v``: ``[edge_k, edge_k+1)``, the last bin closed.
@@ -150,9 +153,11 @@ def kernel_density(long: DataFrame, keys: Sequence[str], grid: int = 200, extend
     Bandwidth ``h = s * n^(-1/5)`` with ``s`` the sample deviation. The grid
     has ``grid`` points from ``min - extend h`` to ``max + extend h``.
     Keys with fewer than two values or no spread give no rows.
-    Values are first collapsed to ``(value, count)``, then each distinct
-    value adds its kernel at every grid point, and the per-point sums are
-    pre-aggregated map-side, so the work is linear in distinct values.
+    Values are gathered in cells of a 32nd of the bandwidth, each with the
+    power sums of its values' distances from its centre. A cell adds the
+    kernels of all its values at a grid point by their series around the
+    centre, exact to about ten digits. So only cells meet the grid points, and
+    their number depends on the spread of the values, hardly on their count.
     Returns ``(keys..., point, x, density)``.
     """
     keys = list(keys)
@@ -168,18 +173,30 @@ def kernel_density(long: DataFrame, keys: Sequence[str], grid: int = 200, extend
         (F.col("vmin") - extend * F.col("h")).alias("g0"),
         (F.col("vmax") + extend * F.col("h")).alias("g1"),
     ).select(*keys, "n", "h", "g0", "g1", ((F.col("g1") - F.col("g0")) / (grid - 1)).alias("gs"))
-    distinct = vals.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    centre = F.col("g0") + (F.col("cell") + 0.5) * F.col("h") / CELLS_PER_BANDWIDTH
+    placed = vals.join(F.broadcast(params), keys).withColumn(
+        "cell", F.floor((F.col("value") - F.col("g0")) * CELLS_PER_BANDWIDTH / F.col("h")))
+    u = (F.col("value") - centre) / F.col("h")
+    powers = [F.lit(1.0)]
+    for _ in range(SERIES_TERMS - 1):
+        powers.append(powers[-1] * u)
+    cells = placed.groupBy(*keys, "n", "h", "g0", "g1", "gs", "cell").agg(
+        *[F.sum(p / math.factorial(j)).alias(f"m{j}") for j, p in enumerate(powers)])
     point = F.col("point")
     x = F.when(point == grid, F.col("g1")).otherwise(F.col("g0") + (point - 1).cast("double") * F.col("gs"))
-    z = (x - F.col("value")) / F.col("h")
-    kern = F.col("cnt") * F.exp(-0.5 * z * z)
+    z = F.col("z")
+    # Hermite polynomials: exp(-(z-u)^2/2) = exp(-z^2/2) * sum over j of He_j(z) u^j / j!
+    hermite = [F.lit(1.0), z]
+    for j in range(1, SERIES_TERMS - 1):
+        hermite.append(z * hermite[j] - j * hermite[j - 1])
+    series = sum((p * F.col(f"m{j}") for j, p in enumerate(hermite)), F.lit(0.0))
     contrib = (
-        distinct.join(F.broadcast(params), keys)
-        .select(*keys, "n", "h", F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"), "value", "cnt", "g0", "g1", "gs")
-        .select(*keys, "n", "h", "point", x.alias("x"), kern.alias("k"))
+        cells.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(grid)))).withColumn("x", x)
+        .withColumn("z", (F.col("x") - centre) / F.col("h"))
+        .select(*keys, "n", "h", "point", "x", (F.exp(-0.5 * z * z) * series).alias("k"))
     )
     sqrt_2pi = 2.5066282746310002
     return contrib.groupBy(*keys, "point", "x", "n", "h").agg(F.sum("k").alias("ksum")).select(
         *keys, F.col("point").cast("int").alias("point"), "x",
-        (F.col("ksum") / (F.col("n") * F.col("h") * sqrt_2pi)).alias("density"),
+        (F.greatest("ksum", F.lit(0.0)) / (F.col("n") * F.col("h") * sqrt_2pi)).alias("density"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import string_columns
+from ..session import materialize, run_folder
 
 
 @dataclass(frozen=True)
@@ -124,6 +125,79 @@ def index_categoricals(df: DataFrame, vocab: Vocabulary, with_metadata: bool = T
     return df.select(*[exprs.get(c, F.col(c)) for c in df.columns])
 
 
+def level_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, level, level_index, n)``: each column's non-null levels, numbered in code-point order.
+
+    Levels are sorted by range partitions and numbered from each partition's
+    place in the whole, so neither one task nor Spark's driver holds a column's
+    levels. The table is written once, as numbers hang on the partitions.
+    """
+    spark = df.sparkSession
+    ordered = (
+        level_counts(df, cols).where(F.col("level").isNotNull())
+        .repartitionByRange("column_name", "level").sortWithinPartitions("column_name", "level")
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    ordered = materialize(ordered, run_folder(spark, "levels")).withColumn("part", F.shiftright("place", 33))
+    parts = ordered.groupBy("column_name", "part").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("column_name").orderBy("part")) - F.col("size")
+    parts = parts.select("column_name", "part", (before - F.col("first")).alias("shift"))
+    return ordered.join(parts, ["column_name", "part"]).select(
+        "column_name", "level", (F.col("place") + F.col("shift")).alias("level_index"), "n")
+
+
+def index_by_dictionary(
+    df: DataFrame, dictionary: DataFrame, cols: Sequence[str], with_metadata: bool = True, most_literal: int = 200
+) -> DataFrame:
+    """Replace ``cols``, in place, by the index of their level in ``dictionary``.
+
+    NULL and levels that the dictionary lacks map to the column's number of
+    levels. Columns of up to ``most_literal`` levels are looked up in an
+    expression. So are, in longer ones, the levels that hold more than one row
+    in ``most_literal`` (there can't be more of them than that); only the rest
+    is joined, and rows that need no look-up are spread by a hash of the row.
+    """
+    cols = list(cols)
+    if not cols:
+        return df
+    sizes = dictionary.groupBy("column_name").agg(F.count("*").alias("levels"), F.sum("n").alias("rows"))
+    levels = {r["column_name"]: r["levels"] for r in sizes.collect()}
+    frequent = dictionary.join(F.broadcast(sizes), "column_name").where(
+        (F.col("levels") <= most_literal) | (F.col("n") * most_literal > F.col("rows")))
+    known: dict[str, dict[str, int]] = {c: {} for c in cols}
+    for r in frequent.collect():
+        if r["column_name"] in known:
+            known[r["column_name"]][r["level"]] = r["level_index"]
+
+    def literal(c: str) -> Column:
+        if not known[c]:
+            return F.lit(None).cast("long")
+        pairs = [x for level, i in known[c].items() for x in (F.lit(level), F.lit(i).cast("long"))]
+        return F.try_element_at(F.create_map(*pairs), F.col("row")[c])
+
+    out = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    out = out.select("row", *[literal(c).alias(f"index_{i}") for i, c in enumerate(cols)])
+    for i, c in enumerate(cols):
+        if levels.get(c, 0) <= most_literal:
+            continue
+        wanted = F.when(F.col(f"index_{i}").isNull(), F.col("row")[c])
+        out = out.withColumn("wanted", wanted).withColumn(
+            "spread", F.when(F.col("wanted").isNull(), F.xxhash64("row")).otherwise(F.lit(0)))
+        found = dictionary.where(F.col("column_name") == c).select(
+            F.col("level").alias("wanted"), F.lit(0).cast("long").alias("spread"), F.col("level_index").alias("found"))
+        out = out.join(found, ["wanted", "spread"], "left").withColumn(
+            f"index_{i}", F.coalesce(f"index_{i}", "found")).drop("wanted", "spread", "found")
+
+    def encoded(c: str) -> Column:
+        if c not in known:
+            return F.col("row")[c].alias(c)
+        k = levels.get(c, 0)
+        index = F.coalesce(F.col(f"index_{cols.index(c)}"), F.lit(k)).cast("int")
+        return index.alias(c, metadata=nominal_metadata(c, k + 1)) if with_metadata else index.alias(c)
+
+    return out.select(*map(encoded, df.columns))
+
+
 def vocabulary_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, level, level_index, indicator_name, n)`` with the NULL level last.
 

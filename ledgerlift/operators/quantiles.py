@@ -16,6 +16,10 @@ operator here combines the two:
 3. A window over those few pairs per group finds the values at the two
    ranks and interpolates between them.
 
+Where a bracket may still hold more than ``MAX_BRACKET`` values, further
+passes sketch only the values inside it and draw it closer, so what one task
+orders in step 3 stays bounded however long the column is.
+
 Groups small enough that the margin is under three ranks use their whole
 range as the bracket, so they are exact without relying on the sketch.
 """
@@ -24,10 +28,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize, run_folder
+
 DEFAULT_ACCURACY = 10000
+MAX_BRACKET = 1_000_000
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -42,18 +49,44 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return out.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def _narrow(long: DataFrame, keys: Sequence[str], bounds: DataFrame, accuracy: int) -> DataFrame:
+    """``bounds`` drawn closer around their ranks, by a sketch of the values strictly between them.
+
+    Copies of the bracket's own ends are counted, never sketched, so a hot
+    value can't keep a bracket wide.
+    """
+    steps = max(12, accuracy // 10)
+    v, lo, hi, r = F.col("value"), F.col("lo"), F.col("hi"), F.col("r")
+    between = (v > lo) & (v < hi)
+    seen = long.join(bounds.drop("inner"), list(keys)).groupBy(*keys, "n", "q", "r", "frac", "lo", "hi").agg(
+        F.count_if(v <= lo).alias("upto"), F.count_if(between).alias("inner"),
+        F.percentile_approx(F.when(between, v), [i / steps for i in range(steps + 1)], accuracy).alias("marks"),
+    )
+
+    def mark(rank: Column) -> Column:
+        return (rank - F.col("upto")) * steps / F.greatest("inner", F.lit(1))
+
+    below = F.least(F.floor(mark(r)) - 1, F.lit(steps)).cast("int")
+    above = F.greatest(F.ceil(mark(r + 1)) + 1, F.lit(0)).cast("int")
+    return seen.select(
+        *keys, "n", "q", "r", "frac", F.coalesce(F.get("marks", below), lo).alias("lo"),
+        F.coalesce(F.get("marks", above), hi).alias("hi"), F.ceil(F.col("inner") * 5 / steps).alias("inner"),
+    )
+
+
 def quantiles_of_long(
     long: DataFrame,
     keys: Sequence[str],
     qs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
     few_groups: bool = True,
+    max_bracket: int = MAX_BRACKET,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` group: ``(keys..., q, value, n)``.
 
     Groups without values produce no rows. ``few_groups`` says the number of
     groups is bounded by the schema (columns, classes), so the bracket table
-    may be broadcast.
+    may be broadcast. The brackets are found when this is called.
     """
     keys = list(keys)
     margin = 5.0 / accuracy
@@ -81,14 +114,28 @@ def quantiles_of_long(
         F.when(whole | (F.col("q") + margin >= 1), F.lit(float("inf")))
         .otherwise(F.get("approx", F.col("i") * 2 + 1))
         .alias("hi"),
+        F.when(whole, F.col("n")).otherwise(F.ceil(F.col("n") * (3 * margin))).alias("inner"),
     )
-    if few_groups:
-        bounds = F.broadcast(bounds)
+
+    def settled(found: DataFrame) -> tuple[DataFrame, int]:
+        """The brackets, computed, and the most values that one may hold."""
+        if few_groups:
+            rows = found.collect()
+            return F.broadcast(long.sparkSession.createDataFrame(rows, found.schema)), max((r["inner"] for r in rows), default=0)
+        found = materialize(found, run_folder(long.sparkSession, "quantile-brackets"))
+        return found, found.agg(F.max("inner")).first()[0] or 0
+
+    bounds, most = settled(bounds)
+    while most > max_bracket:
+        bounds, now = settled(_narrow(long, keys, bounds, accuracy))
+        if now >= most:
+            break
+        most = now
 
     v = F.col("value")
     inside = (v >= F.col("lo")) & (v <= F.col("hi"))
     part = (
-        long.join(bounds, keys)
+        long.join(bounds.drop("inner"), keys)
         .groupBy(*keys, "q", "n", "r", "frac", F.when(inside, v).alias("bv"))
         .agg(F.count("*").alias("cnt"), F.count_if(v < F.col("lo")).alias("below"))
     )
