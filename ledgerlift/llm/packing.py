@@ -1,9 +1,10 @@
 """Packing of tokenised documents into fixed-length training sequences.
 
-Each source is a queue of documents. Rounds of deficit round-robin serve every
-queue its share of a window of tokens; fractions of a token that a queue is
-owed carry over to later rounds. What a queue has been served after any number
-of rounds is a formula, so each document finds its places from its position in
+Each source is a queue of documents. In each round of deficit round-robin a
+queue's counter grows by its share of a window of tokens, and the queue sends
+whole documents while the counter covers them; what is left over is carried on.
+So a document is sent in the first round whose counter has reached the
+document's end in its queue. That round follows from the document's place in
 its queue alone, and all partitions pack at the same time. Rounds follow each
 other without gaps, across windows and partitions, and are cut into sequences;
 only the last sequence needs padding.
@@ -14,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -29,12 +29,10 @@ from .common import read_corpus_table, stage
 
 SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 1 << 16
-MAX_QUEUES = 256
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: The pattern that splits text before byte pairs are merged, and the id of the end-of-text token in a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-_UNIT = 16
 
 
 @cache
@@ -65,53 +63,70 @@ def _tokenize(path: str, end_id: int):
     return run
 
 
-@dataclass(frozen=True)
-class Rounds:
-    """Deficit round-robin over queues of known length, in closed form.
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in order, with the number of tokens that this task has before each."""
+    task, upto = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        ends = upto + np.cumsum(batch.column("size").to_numpy())
+        upto = int(ends[-1]) if len(ends) else upto
+        yield pa.record_batch([batch.column("doc"), pa.array(np.full(len(ends), task, np.int32)),
+                               pa.array(ends - batch.column("size").to_numpy(), pa.int64()), batch.column("size"), batch.column("ids")],
+                              names=["doc", "task", "ahead", "size", "ids"])
 
-    ``quantum`` is what a round adds to a queue's deficit counter, in
-    fractions (2**-16) of a token.
-    """
 
-    length: np.ndarray
-    quantum: np.ndarray
+def _cut(sequence: int):
+    """Pieces of each document, one for each sequence that it touches."""
 
-    @classmethod
-    def planned(cls, lengths: list[int], weights: list[float], window: int) -> "Rounds":
-        share = np.array(weights, float) / max(sum(weights), 1e-300)
-        return cls(np.array(lengths, np.int64), np.maximum(1, np.ceil(share * window * (1 << _UNIT))).astype(np.int64))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, size = batch.column("place").to_numpy(), batch.column("size").to_numpy()
+            first = place // sequence
+            pieces = (place + size - 1) // sequence - first + 1
+            row = np.repeat(np.arange(len(place)), pieces)
+            number = first[row] + np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]
+            begin = np.maximum(number * sequence, place[row])
+            length = np.minimum((number + 1) * sequence, (place + size)[row]) - begin
+            start = begin - place[row]
+            ids = batch.column("ids")
+            own = [np.frombuffer(ids[r].as_buffer(), "<u2", n, 2 * at).astype("<u4").tobytes()
+                   for r, at, n in zip(row.tolist(), start.tolist(), length.tolist())]
+            yield pa.record_batch([batch.column("doc").take(pa.array(row)), pa.array(start), pa.array(length), pa.array(own, pa.binary()),
+                                   pa.array(size[row]), pa.array(number), pa.array(begin - number * sequence)],
+                                  names=["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    def served(self, rounds: np.ndarray) -> np.ndarray:
-        """Tokens that each queue (column) has sent after so many rounds (row)."""
-        return np.minimum(self.length, rounds[:, None] * self.quantum >> _UNIT)
+    return run
 
-    def round_of(self, queue: int, token: int) -> int:
-        return -(-(token + 1 << _UNIT) // int(self.quantum[queue])) - 1
 
-    def pieces(self, queue: int, start: int, size: int, sequence: int) -> Iterator[tuple[int, int, int]]:
-        """Where tokens ``start`` to ``start + size`` of a queue go: offset in them, length, place in the whole output."""
-        rounds = np.arange(self.round_of(queue, start), self.round_of(queue, start + size - 1) + 2)
-        served = self.served(rounds)
-        begins = served[:-1].sum(1) + np.diff(served[:, :queue], axis=0).sum(1)
-        for place, own, upto in zip(begins.tolist(), served[:-1, queue].tolist(), served[1:, queue].tolist()):
-            at, upto = max(own, start), min(upto, start + size)
-            place += at - own
-            while at < upto:
-                length = min(upto - at, sequence - place % sequence)
-                yield at - start, length, place
-                at, place = at + length, place + length
+def with_rounds(tokens: DataFrame, window: int, weights: Mapping[str, float] | None) -> DataFrame:
+    """``tokens`` with the ``round`` in which each document is sent."""
+    shares = tokens.groupBy("source", "part").agg(F.sum("size").alias("own"))
+    queues = shares.groupBy("source").agg(F.sum("own").alias("length"))
+    total = queues.agg(F.sum("length")).first()[0] or 1
+    weight = F.col("length") / total
+    if weights:
+        given = F.create_map(*[F.lit(x) for s, w in weights.items() for x in (s, float(w))])
+        weight = F.coalesce(F.try_element_at(given, "source"), weight * float(sum(weights.values())))
+    queues = queues.select("source", weight.alias("weight"))
+    every = queues.agg(F.sum("weight")).first()[0] or 1.0
+    quantum = F.greatest(F.col("weight") * (window / every), F.lit(1e-6))
+    before = F.sum("own").over(Window.partitionBy("source").orderBy("part")) - F.col("own")
+    places = shares.withColumn("before", before).join(queues, "source").select("source", "part", "before", quantum.alias("quantum"))
+    end = F.col("before") + F.col("start") + F.col("size")
+    return tokens.join(places, ["source", "part"]).withColumn("round", F.ceil(end / F.col("quantum")))
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                    tokenizer: str | None = None, sequence: int = SEQUENCE_TOKENS, window: int = WINDOW_TOKENS,
-                   weights: Mapping[str, float] | None = None, max_queues: int = MAX_QUEUES, end_id: int = 0) -> DataFrame:
+                   weights: Mapping[str, float] | None = None, end_id: int = 0) -> DataFrame:
     """Pieces of documents, each with its place in a sequence and its token ids.
 
-    Every document ends with ``end_id``; a null text is empty. ``weights``
-    gives sources their share of a window (default: their share of all tokens,
-    so that every queue lasts to the end). A queue that runs out leaves its
-    turn to the others. Sources beyond the ``max_queues - 1`` with most tokens,
-    or without a weight, share one queue. A null source counts as ``""``.
+    Every document ends with ``end_id``; a null text is empty, and repeated
+    rows are packed one by one. ``weights`` gives sources their share of a
+    window. Without it, each source has its share of all tokens, so that every
+    queue lasts to the end; with it, sources that it doesn't name share the
+    total weight once more by their tokens. Each source has a queue of its own,
+    and a document is cut only where a sequence ends. A queue that runs out
+    leaves its turn to the others. A null source counts as ``""``.
 
     Returns ``doc``, ``start``, ``length``, ``ids`` (32-bit little-endian),
     ``doc_tokens``, ``sequence_id`` and ``offset``.
@@ -119,50 +134,22 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
                         F.coalesce(F.col(f"`{source_col}`").cast("string"), F.lit("")).alias("source"))
-    id_field = T.StructField("doc", texts.schema["doc"].dataType)
-    long = T.LongType()
+    id_field, ids_field = T.StructField("doc", texts.schema["doc"].dataType), T.StructField("ids", T.BinaryType())
+    long = lambda *names: [T.StructField(n, T.LongType()) for n in names]
     tokens = stage(texts.mapInArrow(_tokenize(path, end_id), T.StructType([
         id_field, T.StructField("source", T.StringType()), T.StructField("part", T.IntegerType()),
-        T.StructField("start", long), T.StructField("size", long), T.StructField("ids", T.BinaryType())])), "tokens")
-
-    shares = tokens.groupBy("part", "source").agg(F.sum("size").alias("size"))
-    largest = shares.groupBy("source").agg(F.sum("size").alias("size"))
-    if weights is not None:
-        largest = largest.where(F.col("source").isin(list(weights)))
-    own = [r["source"] for r in largest.orderBy(F.desc("size"), "source").limit(max_queues - 1).collect()]
-    queue = F.coalesce(F.array_position(F.array(*map(F.lit, own)), F.col("source")) - 1, F.lit(-1)) if own else F.lit(-1)
-    shares = shares.withColumn("queue", F.when(queue < 0, len(own)).otherwise(queue).cast("int"))
-    parts = shares.groupBy("queue", "part").agg(F.sum("size").alias("all"))
-    before = F.sum("all").over(Window.partitionBy("queue").orderBy("part")) - F.col("all")
-    inside = F.sum("size").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("size")
-    offsets = stage(shares.withColumn("inside", inside).join(parts.withColumn("before", before), ["queue", "part"])
-                    .select("part", "source", "queue", (F.col("before") + F.col("inside")).alias("first")), "queue-offsets")
-
-    lengths = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("all").alias("n")).collect()}
-    lengths = [lengths.get(q, 0) for q in range(len(own) + 1)]
-    wanted = lengths if weights is None else [*(weights[s] for s in own), lengths[-1] / max(1, sum(lengths)) * sum(weights.values())]
-    rounds = Rounds.planned(lengths, wanted, window)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, found, ids = [], [], []
-            for row, (queue, first, size, own) in enumerate(zip(*(
-                    batch.column(c).to_pylist() for c in ("queue", "first", "size", "ids")))):
-                for at, length, where in rounds.pieces(queue, first, size, sequence):
-                    rows.append(row)
-                    found.append((at, length, size, where // sequence, where % sequence))
-                    ids.append(np.frombuffer(own, "<u2", length, 2 * at).astype("<u4").tobytes())
-            numbers = np.array(found, np.int64).reshape(-1, 5).T
-            start, length, size, number, offset = map(pa.array, numbers)
-            yield pa.record_batch([batch.column("doc").take(pa.array(rows, pa.int32())), start, length,
-                                   pa.array(ids, pa.binary()), size, number, offset],
-                                  names=["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    placed = tokens.join(offsets, ["part", "source"]).select(
-        "doc", "queue", (F.col("first") + F.col("start")).alias("first"), "size", "ids")
-    return placed.mapInArrow(place, T.StructType([
-        id_field, T.StructField("start", long), T.StructField("length", long), T.StructField("ids", T.BinaryType()),
-        T.StructField("doc_tokens", long), T.StructField("sequence_id", long), T.StructField("offset", long)]))
+        *long("start", "size"), ids_field])), "tokens")
+
+    order = ["round", "source", "part", "start"]
+    lined_up = stage(
+        with_rounds(tokens, window, weights).repartitionByRange(*order).sortWithinPartitions(*order).select("doc", "size", "ids")
+        .mapInArrow(_line_up, T.StructType([id_field, T.StructField("task", T.IntegerType()), *long("ahead", "size"), ids_field])),
+        "packing-order")
+    tasks = lined_up.groupBy("task").agg(F.sum("size").alias("own"))
+    before = F.sum("own").over(Window.orderBy("task")) - F.col("own")  # one row for each task
+    placed = lined_up.join(F.broadcast(tasks.select("task", before.alias("before"))), "task")
+    return placed.select("doc", (F.col("before") + F.col("ahead")).alias("place"), "size", "ids").mapInArrow(
+        _cut(sequence), T.StructType([id_field, *long("start", "length"), ids_field, *long("doc_tokens", "sequence_id", "offset")]))
 
 
 def packed_digest(pieces: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """A text quality classifier: boosted trees on histograms of document statistics.
 
-Statistics of every document are computed once, in numpy over many texts at a
-time. The trees are fitted on a bounded sample of labelled documents and kept
-as flat arrays, one complete binary tree a row, so that scoring is a few
+Statistics are computed in numpy over many texts at a time. The trees are
+fitted on a bounded sample of labelled documents, then every document is
+measured and scored in one pass. Trees are kept as flat arrays, one complete binary tree a row, so that scoring is a few
 vectorised steps down all trees at once.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import keyed_texts, read_corpus_table, stage
+from .common import keyed_texts, read_corpus_table
 from .shingles import word_hashes
 
 MAX_FIT_ROWS = 40_000
@@ -128,23 +128,33 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = document_statistics(batch.column("text"))
         values = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float32()))
-        yield pa.record_batch([batch.column("doc"), batch.column("row"), values], names=["doc", "row", "statistics"])
+        yield pa.record_batch([*batch.columns[:3], values], names=["doc", "row", "label", "statistics"])
 
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``row`` and ``statistics`` of every document, staged."""
-    schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType), T.StructField("row", T.LongType()),
-                           T.StructField("statistics", T.ArrayType(T.FloatType()))])
-    return stage(keyed_texts(docs, id_col, text_col).mapInArrow(_measure, schema), "document-statistics")
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str, max_fit_rows: int) -> DataFrame:
+    """``doc`` and ``label`` of the labelled documents to fit on: those with the smallest hashes of their ids.
+
+    A threshold that about twice as many ids pass comes before the sort, so
+    what one task gets doesn't grow with the number of tasks.
+    """
+    known = labels.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{label}`").cast("int").alias("label")).dropna()
+    pairs = docs.select(F.col(f"`{id_col}`").alias("doc")).join(known, "doc").where(~held_out(F.col("doc"))).distinct()
+    share = min(1.0, 2 * max_fit_rows / max(1, pairs.count()))
+    order = F.xxhash64("doc", F.lit(1))
+    return pairs.where(order <= int((share - 0.5) * (2**64 - 2**12))).orderBy(order, "label").limit(max_fit_rows)
 
 
-def fit_quality(statistics: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text",
                 max_fit_rows: int = MAX_FIT_ROWS) -> BoostedTrees:
-    """Fit on at most ``max_fit_rows`` labelled documents that aren't held out, chosen by a hash of the id."""
-    known = labels.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{label}`").cast("int").alias("label")).dropna()
-    rows = (statistics.join(known, "doc").where(~held_out(F.col("doc")))
-            .orderBy(F.xxhash64("doc", F.lit(1)), "row", "label").limit(max_fit_rows)
-            .select("statistics", "label").toPandas())
+    """Fit on at most ``max_fit_rows`` labelled documents that aren't held out, chosen by a hash of the id.
+
+    Repeated rows count once for each different text or label of an id.
+    """
+    chosen = labelled_sample(docs, labels, label, id_col, max_fit_rows)
+    texts = keyed_texts(docs, id_col, text_col).join(F.broadcast(chosen), "doc").select("doc", "row", "label", "text")
+    schema = T.StructType([*texts.schema.fields[:3], T.StructField("statistics", T.ArrayType(T.FloatType()))])
+    rows = (texts.mapInArrow(_measure, schema).dropDuplicates(["doc", "row", "label"])
+            .orderBy(F.xxhash64("doc", F.lit(1)), "row", "label").limit(max_fit_rows).toPandas())
     x = np.stack(rows["statistics"]).astype(np.float32) if len(rows) else np.zeros((0, len(STATISTICS)), np.float32)
     return fit_boosted_trees(x, rows["label"].to_numpy(np.float64))
 
@@ -154,23 +164,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Null texts count as empty, and an empty text gets the score of its (all
     zero) statistics. Ids, languages and sources play no part in a score.
+    Repeated rows are scored one by one.
     """
-    statistics = measured(docs, id_col, text_col)
-    model = fit_quality(statistics, labels)
+    model = fit_quality(docs, labels, id_col=id_col, text_col=text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("statistics").flatten().to_numpy().reshape(-1, len(STATISTICS))
-            yield pa.record_batch([batch.column("doc"), batch.column("row"), pa.array(model.score(rows))],
+            yield pa.record_batch([batch.column("doc"), batch.column("row"), pa.array(model.score(document_statistics(batch.column("text"))))],
                                   names=["doc", "row", "score"])
 
-    return statistics.mapInArrow(score, T.StructType([*statistics.schema.fields[:2], T.StructField("score", T.DoubleType())]))
+    return keyed_texts(docs, id_col, text_col).mapInArrow(score, T.StructType([
+        T.StructField("doc", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents scored below ``threshold``."""
-    model = fit_quality(measured(docs, id_col, text_col), labels)
+    model = fit_quality(docs, labels, id_col=id_col, text_col=text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

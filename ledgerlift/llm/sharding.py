@@ -18,6 +18,7 @@ from .common import read_corpus_table, stage
 SHARDS = 40
 ROW_BYTES = 16
 SLOT_BUCKETS = 256
+LARGE_ROWS = 20
 _HASHES = 1 << 16
 
 
@@ -64,7 +65,9 @@ def points(docs: DataFrame, text_col: str = "text", categories: tuple[str, ...]
     """Documents with their sizes, and the weighted points that they form.
 
     Equal texts form one point, so they share a shard, unless they exceed a
-    whole shard; then they form as many equal points as they would fill.
+    whole shard; then they form as many equal points as they would fill. Where
+    one such text takes over a 20th of a shard, each row is a point of its own:
+    at most 20 rows a shard can be that long. ``copy`` numbers those rows.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     size = F.octet_length(text).cast("long") + ROW_BYTES
@@ -75,15 +78,20 @@ def points(docs: DataFrame, text_col: str = "text", categories: tuple[str, ...]
     kinds = [f"dimension_{i}" for i in range(len(categories))]
     total = rows.agg(F.sum("size")).first()[0] or 0
     leaf = max(1, total // shards)
-    groups = (rows.groupBy("hash", "crc").agg(F.sum("size").alias("size"), F.max("size").alias("length"),
+    large = F.col("size") * LARGE_ROWS > leaf
+    copies = F.row_number().over(Window.partitionBy("hash", "crc").orderBy(F.to_json("record"))) - 1
+    numbered = rows.where(~large).withColumn("copy", F.lit(None).cast("int")).unionByName(
+        rows.where(large).withColumn("copy", copies))
+    groups = (rows.groupBy("hash", "crc").agg(F.sum("size").alias("size"), F.max("size").alias("length"), F.count("*").alias("rows"),
                                               *[F.min(k).alias(k) for k in kinds])
               .withColumn("parts", F.ceil(F.col("size") / leaf).cast("int"))
-              .withColumn("parts", F.when(F.col("length") * 2 > leaf, 1).otherwise(F.col("parts")))
+              .withColumn("parts", F.when((F.col("parts") > 1) & (F.col("length") * LARGE_ROWS > leaf), F.col("rows").cast("int"))
+                          .otherwise(F.col("parts")))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("hash", "crc", "part", "parts", (F.col("size") / F.col("parts")).alias("size"), F.array(*kinds, F.round(F.log2("length")).cast("int")).alias("place"),
                       _spread(F.struct("hash", "part")).alias("spread"),
                       (F.col("size") / F.col("parts") * 50 > leaf).alias("heavy")))
-    return rows, stage(groups, "shard-points")
+    return numbered, stage(groups, "shard-points")
 
 
 def _cut(found: DataFrame, nodes: list[Node], dimensions: int) -> DataFrame:
@@ -149,7 +157,7 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows, found = points(docs, text_col, categories, shards)
     placed = (place_points(found, shards, len(categories) + 1)
               .select("hash", "crc", "part", "parts", F.col("node").alias("shard")))
-    part = F.pmod(F.xxhash64(rows["record"][id_col], rows["size"]), placed["parts"])
+    part = F.pmod(F.coalesce(rows["copy"], F.xxhash64(rows["record"][id_col], rows["size"])), placed["parts"])
     where = (rows["hash"] == placed["hash"]) & (rows["crc"] == placed["crc"]) & (part == placed["part"])
     bucket = F.pmod(F.xxhash64(F.col("record")[id_col], F.lit(3)), F.lit(SLOT_BUCKETS))
     done = stage(rows.join(placed, where).select("record", "size", rows["crc"], "shard").withColumn("bucket", bucket), "shard-members")

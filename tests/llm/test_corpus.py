@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -260,6 +261,16 @@ def test_quality_on_held_out_rows(spark):
     assert len(held) > 80 and all((r["score"] >= quality.THRESHOLD) == bool(r["doc"] % 3) for r in held)
 
 
+def test_the_fitted_sample_is_bounded(spark):
+    docs = spark.range(5000).select("id", "id").toDF("doc_id", "other").repartition(9)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    got = quality.labelled_sample(docs, labels, "quality", "doc_id", 300).collect()
+    known = [i for i in range(5000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    order = {r[0]: r[1] for r in docs.selectExpr("doc_id", "xxhash64(doc_id, 1)").collect()}
+    assert [r["doc"] for r in got] == sorted(known, key=order.get)[:300]
+    assert quality.labelled_sample(docs, labels, "quality", "doc_id", 10_000).count() == len(known)
+
+
 def test_secrets_are_found_once_named():
     # Invented credentials; none is in use anywhere.
     text = 'seed = "Zk93kdQ1x"\npassword = seed\nAPI_KEY: abc12\ntoken="0123456789abcdef01234567" color = "bluish grey"'
@@ -282,10 +293,27 @@ def test_packing_round_trip(docs, texts):
     assert sorted(p["sequence_id"] * 64 + p["offset"] for p in pieces) == [0, *ends[:-1]]
 
 
-def test_rounds_keep_proportions():
-    rounds = packing.Rounds.planned([3000, 1000, 100], [3000, 1000, 100], 41)
-    served = np.diff(rounds.served(np.arange(90)), axis=0)
-    assert (abs(served - np.array([30, 10, 1])) <= 1).all()
+def test_many_sources_keep_their_proportions_in_each_window(spark):
+    # Made-up documents of a token a word: 300 small sources, one of them tiny, beside one that holds two thirds.
+    rows = [(i, " a" * 19, "large" if i % 3 else "tiny" if i % 3000 == 0 else f"s{i // 3 % 299}") for i in range(9000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    source = {i: s for i, _, s in rows}
+    size = {s: 20 * sum(x == s for x in source.values()) for s in set(source.values())}
+    window = 18_000
+    for weights in (None, {"large": 1.0, "s7": 1.0}):
+        pieces = packing.pack_documents(table, sequence=100, window=window, weights=weights).collect()
+        assert all(p["length"] == 20 for p in pieces) and len(pieces) == 9000  # whole documents
+        sent = sorted((p["sequence_id"] * 100 + p["offset"], source[p["doc"]]) for p in pieces)
+        if weights:  # equal shares until the smaller queue runs out
+            order = [s for _, s in sent if s in weights]
+            assert abs(order[:40].count("s7") - order[:40].count("large")) <= 40
+            assert [s for _, s in sent].index("s7") < window / 20
+            continue
+        for s, total in size.items():
+            ends = np.array([at + 20 for at, x in sent if x == s])
+            for upto in range(window, 180_001, window):
+                due = total * upto / 180_000
+                assert abs((ends <= upto).sum() * 20 - due) <= 20 + 301 * 20 * total / 180_000, (s, upto)
 
 
 def test_shards(docs):
@@ -297,6 +325,14 @@ def test_shards(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_copies_of_long_texts_are_spread(spark):
+    rows = [(i, "x" * 30_000) for i in range(12)] + [(100 + i, f"{i} " + "y" * 500) for i in range(400)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), categories=(), shards=6).collect()
+    assert len(placed) == len(rows)
+    sizes = [sum(r["size"] for r in placed if r["shard"] == s) for s in range(6)]
+    assert max(sizes) - min(sizes) < 30_016 / 2  # half of the longest row
+
+
 def test_edited_fingerprints(docs, texts):
     found = {r["doc"]: r for r in fingerprints.edited_fingerprints(docs).collect()}
     order = sorted((d for d in found), key=lambda d: (d is not None, d))
