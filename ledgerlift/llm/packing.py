@@ -110,7 +110,9 @@ def with_rounds(tokens: DataFrame, window: int, weights: Mapping[str, float] | N
     every = queues.agg(F.sum("weight")).first()[0] or 1.0
     quantum = F.greatest(F.col("weight") * (window / every), F.lit(1e-6))
     before = F.sum("own").over(Window.partitionBy("source").orderBy("part")) - F.col("own")
-    places = shares.withColumn("before", before).join(queues, "source").select("source", "part", "before", quantum.alias("quantum"))
+    # Written first, so that Spark knows the table's size when it picks the join: tokens shouldn't be shuffled for it.
+    places = stage(shares.withColumn("before", before).join(queues, "source")
+                   .select("source", "part", "before", quantum.alias("quantum")), "queue-places")
     end = F.col("before") + F.col("start") + F.col("size")
     return tokens.join(places, ["source", "part"]).withColumn("round", F.ceil(end / F.col("quantum")))
 
