@@ -1,9 +1,11 @@
 """Secrets in source code, configuration and prose.
 
 Three fixed patterns find assigned passwords and tokens, cloud access keys and
-long hex strings. Beyond them the text is read as source or configuration:
-names and the literals assigned to them form pairs, a name assigned from
-another name or an environment reference gets that one's literal, and each
+long hex strings. Beyond them the text is read as source or configuration: a
+small lexer reads what is assigned to each name, be it a plain, quoted, escaped
+or triple-quoted value, a sum or call of several, an indented block or the text
+of an XML element. A name assigned from another name or an environment
+reference gets that one's literals, wherever in the text they are defined. Each
 literal is scored by how sensitive the names are that it reaches.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,10 +30,21 @@ LEAST_SCORE = 1.5
 _ASSIGNED = re.compile(r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A name, an assignment sign, and a quoted or bare value.
-_PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[a-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=])[ \t]*
-        (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]<>]+|\$\{\w+\}))""", re.A | re.I | re.X)
+#: A name, maybe quoted, indexed or annotated with a type, and the sign that assigns to it.
+_TARGET = re.compile(
+    r"""(?<![\w.$-])(?P<name>[a-z_][\w.-]*+)["'`]?\]?[ \t]*+
+        (?::[ \t]*+[a-z_][\w.\[\]|?]*+[ \t]*+(?==(?!=)))?(?::=|=>|=(?!=)|:)[ \t]*+""", re.A | re.I | re.X)
+_VALUE = re.compile(
+    r"""(?:[rbuf]{1,2}(?=["']))?
+        (?:\"{3}(?P<long>.*?)\"{3}|'{3}(?P<text>.*?)'{3}|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'
+        |`(?P<tick>[^`\n]*+)`|(?P<bare>\$\{[\w.]+\}|[^\s"'`,;(){}\[\]<>]+))""", re.A | re.I | re.X | re.S)
+#: What leads from one value of an assignment to its next: a sum, the opening of a call or index, its next argument.
+_JOINED = re.compile(r"""[ \t]+\+\s+|(?<=["'`])[ \t]*\+\s*""")
+_OPENED, _NEXT = re.compile(r"[(\[][ \t]*"), re.compile(r"[ \t]*,[ \t]*")
+_BLOCK_START = re.compile(r"[|>][-+0-9]*[ \t]*\n(?P<indent>[ \t]+)")
+_BLOCK = re.compile(r"(?P<indent>[ \t]+)[^\n]*(?:\n(?P=indent)[^\n]*)*")
+_INDENT, _LINE, _SIGN = re.compile(r"[ \t]*"), re.compile(r"\S[^\n]*"), re.compile("[=:]")
+_ELEMENT = re.compile(r"<(?P<name>[a-z_][\w.:-]*+)[^<>]*+>(?P<value>[^<>]++)</", re.A | re.I)
 _REFERENCE = re.compile(r"(?:\$\{?|(?:process\.env|os\.environ|env|self|this|config|settings)\.)?([a-z_][\w.-]*)\}?", re.A | re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How far a part of a name suggests a secret.
@@ -54,20 +68,80 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 8 + kinds / 6)
 
 
+def assigned_values(text: str, at: int) -> tuple[list[tuple[int, int, bool]], int]:
+    """What the assignment whose right side starts at ``at`` assigns, and where to look for the next one.
+
+    Each value has a span and whether it may name another value. Further
+    assignments may stand inside a call or an indented block, not inside a
+    plain value, so hardly any text is read twice.
+    """
+    if opened := _BLOCK_START.match(text, at):
+        line = text.rfind("\n", 0, at) + 1
+        if len(opened["indent"]) > len(_INDENT.match(text, line)[0]):
+            block = _BLOCK.match(text, opened.start("indent"))
+            return [(*m.span(), False) for m in _LINE.finditer(text, block.start(), block.end())], block.start()
+    found, call = [], 0
+    while value := _VALUE.match(text, at):
+        kind = value.lastgroup
+        if call and kind == "bare" and _SIGN.search(value["bare"]):  # a named argument, an assignment of its own
+            break
+        at = value.end()
+        if kind == "bare" and (opened := _OPENED.match(text, at)):  # what a call or index is given
+            at = opened.end()
+            call = call or at
+            continue
+        found.append((*value.span(kind), kind == "bare" or call > 0))
+        if not (joined := _JOINED.match(text, at) or (call and _NEXT.match(text, at))):
+            break
+        at = joined.end()
+    return found, call or at
+
+
+def assignments(text: str) -> list[tuple[int, str, list[tuple[int, int, bool]]]]:
+    """Place, name and values of every assignment, in order."""
+    found, at = [], 0
+    while target := _TARGET.search(text, at):
+        values, at = assigned_values(text, target.end())
+        found.append((target.start(), target["name"], values))
+    if "</" in text:
+        found += [(m.start(), m["name"], [(*m.span("value"), False)]) for m in _ELEMENT.finditer(text)]
+        found.sort(key=lambda a: a[0])
+    return found
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through other names."""
-    if "=" not in text and ":" not in text:
+    """Spans of literals that reach a sensitive name, directly or through other names.
+
+    A name stands for its last assignment before the place that uses it, or
+    else for the first one after it.
+    """
+    if "=" not in text and ":" not in text and "</" not in text:
+        return []
+    found = assignments(text)
+    scores = [name_score(name) for _, name, _ in found]
+    if not any(scores):
         return []
-    literals: dict[str, tuple[int, int]] = {}
+    defined: dict[str, list[int]] = {}
+    for i, (_, name, _) in enumerate(found):
+        defined.setdefault(name, []).append(i)
     reached: dict[tuple[int, int], float] = {}
-    for pair in _PAIR.finditer(text):
-        kind = pair.lastgroup
-        span, name = pair.span(kind), pair["name"]
-        if kind == "bare" and (alias := _REFERENCE.fullmatch(pair["bare"])):
-            span = literals.get(alias[0]) or literals.get(alias[1], span)
-        literals[name] = span
-        reached[span] = max(reached.get(span, 0.0), name_score(name))
-    return [s for s, score in reached.items() if score and score + literal_score(text[slice(*s)]) >= LEAST_SCORE]
+    seen: set[int] = set()
+    for first in sorted(filter(scores.__getitem__, range(len(found))), key=lambda i: -scores[i]):
+        waiting = [first]  # each assignment is followed once, for the most sensitive name that it reaches
+        while waiting:
+            i = waiting.pop()
+            if i in seen:
+                continue
+            seen.add(i)
+            for start, end, may_refer in found[i][2]:
+                alias = _REFERENCE.fullmatch(text, start, end) if may_refer else None
+                places = alias and (defined.get(alias[0]) or defined.get(alias[1]))
+                if places and places != [i]:
+                    before = bisect_left(places, i)
+                    waiting.append(places[before - 1] if before else next((p for p in places if p > i), i))
+                else:
+                    reached.setdefault((start, end), scores[first])
+    return [s for s, score in reached.items() if score + literal_score(text[slice(*s)]) >= LEAST_SCORE]
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -92,7 +166,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc``, ``row`` and ``findings`` (kind, start, end in code points) of every document.
 
-    A null text has none.
+    A null text has none. Repeated rows are scanned one by one.
     """
     finding = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                             T.StructField("end", T.LongType())])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -280,6 +281,31 @@ def test_secrets_are_found_once_named():
     assert secrets.find_secrets("") == []
 
 
+@pytest.mark.parametrize("text", [
+    # Invented credentials in the ways that source and configuration write them; none is in use anywhere.
+    'db_pwd: str = "Zk93kdQ1x"', 'db_pwd = """Zk93kdQ1x"""', "db_pwd = 'Zk93kdQ1x\\'7'", "db_pwd: |\n  Zk93kdQ1x\nport: 80",
+    "<db><pwd>Zk93kdQ1x</pwd></db>", 'db_pwd = ${later}\nlater = "Zk93kdQ1x"', 'db_pwd = first + "Zk93kdQ1x"\nfirst = "a"',
+    'db_pwd = "a" + last\nlast = "Zk93kdQ1x"', 'x = "Zk93kdQ1x"\ny = x\ndb_pwd = y\nx = "plain"', 'db_pwd = decode("Zk93kdQ1x")',
+    'link = connect(host, db_pwd="Zk93kdQ1x")', "data:\n  file: |\n    port: 80\n    db_pwd: Zk93kdQ1x",
+    'os.environ["DB_PWD"] = "Zk93kdQ1x"', '{"db_pwd": "Zk93kdQ1x", "port": 80}', "export DB_PWD=Zk93kdQ1x",
+])
+def test_assigned_literals_are_read(text):
+    found = [text[a:b] for a, b in secrets.sensitive_literals(text)]
+    assert len(found) == 1 and found[0].startswith("Zk93kdQ1x"), found
+
+
+def test_harmless_assignments_are_left_alone():
+    for text in ('colour = "Zk93kdQ1x"', "pwd = pwd", "a = b\nb = a\npwd = a", 'pwd == "Zk93kdQ1x"', 'pwd = """', "pwd = os.getcwd()", "pwd:"):
+        assert secrets.sensitive_literals(text) == [], text
+
+
+def test_long_texts_of_assignments_are_read_in_linear_time():
+    started = time.process_time()
+    for unit in ("a=", "pwd=f(", 'x="a', "pwd = \'\'\'", "<a>", "a:|\n ", "a:f(b,", "x=`", "a + "):
+        secrets.find_secrets(unit * 50_000)
+    assert time.process_time() - started < 30
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
