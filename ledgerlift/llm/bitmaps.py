@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from .common import shuffles_freed
 
 FILTER_BITS = 25
+#: Large filters have 8 to 16 bits for each hash, up to 128 MB.
+BITS_PER_HASH, MOST_BITS = 8, 30
+
+
+def fitting_bits(hashes: int, least: int = FILTER_BITS) -> int:
+    """Binary logarithm of the size of a filter in which at most an eighth of all other hashes seem to be."""
+    return min(max(least, (hashes * BITS_PER_HASH).bit_length()), MOST_BITS)
 
 
 def bitmap_of(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:

@@ -43,6 +43,31 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Steps written in one run, each deleted as soon as no later one reads it.
+
+    Kept to the end, they would need several times the disk of the largest.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, {}
+
+    def write(self, df: DataFrame, job: str) -> DataFrame:
+        path = run_folder(self._spark, job)
+        with shuffles_freed(self._spark):
+            df.write.option("compression", "zstd").parquet(path)
+        written = self._spark.read.schema(df.schema).parquet(path)
+        self._made[id(written)] = written, path
+        return written
+
+    def drop(self, *written: DataFrame) -> None:
+        """Delete steps that :meth:`write` of this object gave, and nothing else."""
+        for df in written:
+            _, made = self._made.pop(id(df))
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns ``doc``, ``text`` (never null) and ``row``, a hash of the text.
 

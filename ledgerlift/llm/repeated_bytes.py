@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bitmaps import bitmap_of, may_hold
-from .common import keyed_texts, read_corpus_table, same, stage
+from .bitmaps import FILTER_BITS, bitmap_of, fitting_bits, may_hold
+from .common import Steps, keyed_texts, read_corpus_table, same
 from .passages import _sliding
 from .shingles import _powers, mixed
 
@@ -32,7 +32,7 @@ SHORT, LONG = 0.4, 0.84
 CHUNK_BYTES = 1 << 18
 #: Repetitive text would make endless stretches; they are cut after so many strings.
 STRETCH_STRINGS = 64
-#: The first filter sees every stretch of the corpus, so it gets 16 MB.
+#: The first filter sees every stretch of the corpus, so it gets 16 MB at least.
 FIRST_FILTER_BITS = 27
 _BYTES = np.random.default_rng(22).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -152,31 +152,42 @@ def _in_several(rows: DataFrame, key: str, doc: str) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = STRING_BYTES) -> DataFrame:
     """``doc``, ``row`` and ``ranges``: first start and number of neighbouring strings that a smaller id also holds."""
-    texts, broadcast = keyed_texts(docs, id_col, text_col), docs.sparkSession.sparkContext.broadcast
+    texts, steps = keyed_texts(docs, id_col, text_col), Steps(docs.sparkSession)
+
+    def filter_of(hashes: DataFrame, least_bits: int = FILTER_BITS) -> Broadcast:
+        hashes = steps.write(hashes.select("least"), "repeated-hashes")
+        bitmap = bitmap_of(hashes, "least", fitting_bits(hashes.count(), least_bits))
+        steps.drop(hashes)
+        return docs.sparkSession.sparkContext.broadcast(bitmap)
+
     short, long, id_type = int(length * SHORT), int(length * LONG), docs.schema[id_col].dataType.simpleString()
     least = f"least long, doc {id_type}"
     repeated = _in_several(texts.mapInArrow(_least_hashes("text", "doc", length, short), least), "least", "doc")
-    shared = broadcast(bitmap_of(repeated, "least", FIRST_FILTER_BITS))
-    places = stage(texts.mapInArrow(_places(shared, length, short),
+    shared = filter_of(repeated, FIRST_FILTER_BITS)
+    places = steps.write(texts.mapInArrow(_places(shared, length, short),
                                     f"least long, stretch long, doc {id_type}, row long, start int, strings int"), "stretch-places")
-    known = stage(places.groupBy("least", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "stretches")
+    known = steps.write(places.groupBy("least", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")), "stretches")
 
-    varied = broadcast(bitmap_of(_in_several(known, "least", "stretch"), "least"))
-    contents = stage(texts.mapInArrow(_contents(shared, varied, length, short), "stretch long, content binary")
+    varied = filter_of(_in_several(known, "least", "stretch"))
+    contents = steps.write(texts.mapInArrow(_contents(shared, varied, length, short), "stretch long, content binary")
                      .dropDuplicates(["stretch"]).join(known.select("stretch", "low"), "stretch"), "stretch-contents")
-    alike = broadcast(bitmap_of(_in_several(contents.mapInArrow(_least_hashes("content", "low", length, long), least), "least", "doc"), "least"))
-    named = stage(contents.mapInArrow(_names(alike, length, long), f"stretch long, low {id_type}, name long, at int, strings int"),
-                  "string-names")
+    alike = filter_of(_in_several(contents.mapInArrow(_least_hashes("content", "low", length, long), least), "least", "doc"))
+    named = steps.write(contents.mapInArrow(_names(alike, length, long), f"stretch long, low {id_type}, name long, at int, strings int"),
+                        "string-names")
+    steps.drop(contents)
     earlier = (named.join(_in_several(named, "name", "low"), "name").where("first < low")
                .groupBy("stretch").agg(F.collect_list(F.struct("at", "strings")).alias("earlier")))
 
-    marks = stage(known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier"),
-                  "stretch-marks")
+    marks = steps.write(known.join(earlier, "stretch", "left").where("low != high OR earlier IS NOT NULL").select("stretch", "low", "earlier"),
+                        "stretch-marks")
+    steps.drop(known, named)
     whole = F.array(F.struct("start", "strings"))
     parts = F.transform("earlier", lambda e: F.struct((F.col("start") + e["at"]).alias("start"), e["strings"].alias("strings")))
     repeats = places.drop("least").join(marks, "stretch").where("doc > low OR (doc = low AND earlier IS NOT NULL)")
     ranges = F.flatten(F.collect_list(F.when(F.col("doc") > F.col("low"), whole).otherwise(parts)))
-    return stage(repeats.groupBy("doc", "row").agg(ranges.alias("ranges")), "repeated-ranges")
+    found = steps.write(repeats.groupBy("doc", "row").agg(ranges.alias("ranges")), "repeated-ranges")
+    steps.drop(places, marks)
+    return found
 
 
 CUT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])

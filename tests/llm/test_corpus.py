@@ -8,6 +8,7 @@ import random
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pyspark.sql import types as T
 from ledgerlift.llm import (
     decontamination, fingerprints, line_dedup, packing, passages, quality, repeated_bytes, secrets, sharding, simhash,
 )
+from ledgerlift.llm.bitmaps import FILTER_BITS, fitting_bits
 from ledgerlift.llm.components import connected_components
+from ledgerlift.session import shared_root
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, doc string"
 LONG = " ".join(f"word{i * i % 997}" for i in range(9000))
@@ -372,3 +375,22 @@ def test_edited_fingerprints(docs, texts):
 def test_statistics_of_odd_texts():
     rows = quality.document_statistics(pa.array(["", None, "a", "A a a!\n" * 1000]))
     assert rows.shape == (4, len(quality.STATISTICS)) and np.isfinite(rows).all() and not rows[:2].any()
+
+
+def test_removal_of_repeated_bytes_deletes_its_steps(spark):
+    """Only what the result reads stays on disk, and only this run's own folders go."""
+    rng = np.random.default_rng(4)
+    texts = ["".join(map(chr, rng.integers(97, 123, 300))) for _ in range(6)]
+    docs = spark.createDataFrame([(i, text + texts[0][i : 200 + i]) for i, text in enumerate(texts)], "doc_id long, text string")
+    root = Path(shared_root(spark)) / "ledgerlift"
+    other = root / "stretch-places" / "of-another-run"
+    other.mkdir(parents=True)
+    before = {path for path in root.glob("*/*")}
+    done = repeated_bytes.remove_repeated_bytes(docs)
+    assert {path.parent.name for path in set(root.glob("*/*")) - before} == {"repeated-ranges"} and other.exists()
+    assert [r["n"] for r in done.orderBy("doc").select("cut.n_removed").toDF("n").collect()] == [0, 200, 200, 200, 200, 200]
+
+
+def test_filters_grow_with_the_hashes_that_they_hold():
+    assert fitting_bits(10) == FILTER_BITS and fitting_bits(1 << 26) == 30 and fitting_bits(1 << 40) == 30
+    assert all(1 << fitting_bits(n) >= 8 * n for n in (1 << 22, 5_000_000, 36_000_000))
