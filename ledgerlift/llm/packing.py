@@ -64,14 +64,15 @@ def _tokenize(path: str, end_id: int):
 
 
 def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in order, with the number of tokens that this task has before each."""
+    """Turns in order, with the number of tokens that this task has before each."""
     task, upto = TaskContext.get().partitionId(), 0
     for batch in batches:
-        ends = upto + np.cumsum(batch.column("size").to_numpy())
+        sent = batch.column("sent").to_numpy()
+        ends = upto + np.cumsum(sent)
         upto = int(ends[-1]) if len(ends) else upto
-        yield pa.record_batch([batch.column("doc"), pa.array(np.full(len(ends), task, np.int32)),
-                               pa.array(ends - batch.column("size").to_numpy(), pa.int64()), batch.column("size"), batch.column("ids")],
-                              names=["doc", "task", "ahead", "size", "ids"])
+        yield pa.record_batch([batch.column("round"), batch.column("source"), pa.array(np.full(len(ends), task, np.int32)),
+                               pa.array(ends - sent), batch.column("sent"), batch.column("first")],
+                              names=["round", "source", "task", "ahead", "sent", "first"])
 
 
 def _cut(sequence: int):
@@ -117,6 +118,21 @@ def with_rounds(tokens: DataFrame, window: int, weights: Mapping[str, float] | N
     return tokens.join(places, ["source", "part"]).withColumn("round", F.ceil(end / F.col("quantum")))
 
 
+def with_places(sent: DataFrame) -> DataFrame:
+    """How far each turn of a source is moved from its place in the queue (``queued``) to that among all tokens.
+
+    What a source sends in a round lies together in its queue and stays
+    together, so only turns are put in order, never the documents.
+    """
+    turns = sent.groupBy("round", "source").agg(F.sum("size").alias("sent"), F.min("queued").alias("first"))
+    lined_up = stage(turns.repartitionByRange("round", "source").sortWithinPartitions("round", "source").mapInArrow(
+        _line_up, "round long, source string, task int, ahead long, sent long, first long"), "packing-order")
+    tasks = lined_up.groupBy("task").agg(F.sum("sent").alias("own"))
+    before = F.sum("own").over(Window.orderBy("task")) - F.col("own")  # one row for each task
+    return lined_up.join(F.broadcast(tasks.select("task", before.alias("before"))), "task").select(
+        "round", "source", (F.col("before") + F.col("ahead") - F.col("first")).alias("shift"))
+
+
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                    tokenizer: str | None = None, sequence: int = SEQUENCE_TOKENS, window: int = WINDOW_TOKENS,
                    weights: Mapping[str, float] | None = None, end_id: int = 0) -> DataFrame:
@@ -142,15 +158,10 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         id_field, T.StructField("source", T.StringType()), T.StructField("part", T.IntegerType()),
         *long("start", "size"), ids_field])), "tokens")
 
-    order = ["round", "source", "part", "start"]
-    lined_up = stage(
-        with_rounds(tokens, window, weights).repartitionByRange(*order).sortWithinPartitions(*order).select("doc", "size", "ids")
-        .mapInArrow(_line_up, T.StructType([id_field, T.StructField("task", T.IntegerType()), *long("ahead", "size"), ids_field])),
-        "packing-order")
-    tasks = lined_up.groupBy("task").agg(F.sum("size").alias("own"))
-    before = F.sum("own").over(Window.orderBy("task")) - F.col("own")  # one row for each task
-    placed = lined_up.join(F.broadcast(tasks.select("task", before.alias("before"))), "task")
-    return placed.select("doc", (F.col("before") + F.col("ahead")).alias("place"), "size", "ids").mapInArrow(
+    sent = with_rounds(tokens, window, weights).withColumn("queued", F.col("before") + F.col("start"))
+    # Written, so that Spark knows its size when it picks the join: token ids shouldn't be shuffled for it.
+    turns = stage(with_places(sent), "packing-turns")
+    return sent.join(turns, ["round", "source"]).select("doc", (F.col("shift") + F.col("queued")).alias("place"), "size", "ids").mapInArrow(
         _cut(sequence), T.StructType([id_field, *long("start", "length"), ids_field, *long("doc_tokens", "sequence_id", "offset")]))
 
 

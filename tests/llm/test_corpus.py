@@ -322,6 +322,14 @@ def test_packing_round_trip(docs, texts):
     assert sorted(p["sequence_id"] * 64 + p["offset"] for p in pieces) == [0, *ends[:-1]]
 
 
+def test_packing_stores_token_ids_once_and_orders_turns_alone(docs, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(packing, "stage", lambda df, job, write=packing.stage: stored.setdefault(job, write(df, job)))
+    packing.pack_documents(docs)
+    assert [job for job, df in stored.items() if "ids" in df.columns] == ["tokens"]
+    assert stored["packing-turns"].count() <= stored["tokens"].count()
+
+
 def test_many_sources_keep_their_proportions_in_each_window(spark):
     # Made-up documents of a token a word: 300 small sources, one of them tiny, beside one that holds two thirds.
     rows = [(i, " a" * 19, "large" if i % 3 else "tiny" if i % 3000 == 0 else f"s{i // 3 % 299}") for i in range(9000)]
