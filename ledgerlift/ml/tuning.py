@@ -315,8 +315,9 @@ def holdout_scores(
     """``(n_train, n_test, train_auc, test_auc)`` from one scoring pass over both parts."""
     label = model.pre.spec.label
     both = train.withColumn("_part", F.lit(0)).unionByName(test.withColumn("_part", F.lit(1)))
-    sizes = {r["_part"]: r["n"] for r in both.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    scored = model.predict(both, keep=["_part"])
+    # The AUC reads the scores twice, and scoring costs far more than reading.
+    scored = materialize(model.predict(both, keep=["_part"]), run_folder(both.sparkSession, "holdout-scores"))
+    sizes = {r["_part"]: r["n"] for r in scored.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     aucs = {r["_part"]: r["auc"] for r in roc_auc(scored, "prob_default", label, by=["_part"]).collect()}
     return sizes.get(0, 0), sizes.get(1, 0), aucs.get(0), aucs.get(1)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,7 +14,9 @@ from ledgerlift.ml.evaluation import auc_value, roc_auc
 from ledgerlift.ml.models import fit_model
 from ledgerlift.ml.preprocessing import FeatureSpec, class_weights, fit_medians, fit_preprocessor, fit_standardizer
 from ledgerlift.ml.splits import stratified_folds, stratified_split, holdout_quotas
-from ledgerlift.ml.tuning import cross_validate, fit_trials, prepare_folds, propose_trials, tune_and_evaluate, tune_families
+from ledgerlift.ml.tuning import (
+    cross_validate, fit_trials, holdout_scores, prepare_folds, propose_trials, tune_and_evaluate, tune_families,
+)
 from ledgerlift.sources.tables import read_table
 
 
@@ -197,3 +200,23 @@ def test_trials_fitted_together_equal_single_fits(spark):
         for params, fit in zip(trials, fits):
             single = fit_model(fold.pre, parted.where(F.col("fold") != fold.fold), "logistic", params).model
             assert np.allclose(fit.coefficients, np.r_[single.coefficients.toArray(), single.intercept], atol=2e-3)
+
+
+def test_holdout_rows_are_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def chance(number):
+        scored.add(1)
+        return number / 100
+
+    class Model:
+        pre = SimpleNamespace(spec=SimpleNamespace(label="y"))
+
+        def predict(self, df, keep):
+            return df.select("y", *keep, chance("id").alias("prob_default"))
+
+    rows = spark.range(100).select("id", (F.col("id") >= 50).cast("int").alias("y"))
+    n_train, n_test, train_auc, test_auc = holdout_scores(Model(), rows.where("id < 80"), rows.where("id >= 80"))
+    assert (n_train, n_test, train_auc, test_auc) == (80, 20, 1.0, None)
+    assert scored.value == 100
