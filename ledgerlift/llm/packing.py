@@ -159,9 +159,9 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         *long("start", "size"), ids_field])), "tokens")
 
     sent = with_rounds(tokens, window, weights).withColumn("queued", F.col("before") + F.col("start"))
-    # Written, so that Spark knows its size when it picks the join: token ids shouldn't be shuffled for it.
+    # There are as many turns as the corpus is long, so both sides are shuffled and merged, whatever its size.
     turns = stage(with_places(sent), "packing-turns")
-    return sent.join(turns, ["round", "source"]).select("doc", (F.col("shift") + F.col("queued")).alias("place"), "size", "ids").mapInArrow(
+    return sent.join(turns.hint("merge"), ["round", "source"]).select("doc", (F.col("shift") + F.col("queued")).alias("place"), "size", "ids").mapInArrow(
         _cut(sequence), T.StructType([id_field, *long("start", "length"), ids_field, *long("doc_tokens", "sequence_id", "offset")]))
 
 

@@ -330,6 +330,11 @@ def test_packing_stores_token_ids_once_and_orders_turns_alone(docs, monkeypatch)
     assert stored["packing-turns"].count() <= stored["tokens"].count()
 
 
+def test_packing_joins_turns_the_same_way_at_any_size(docs):
+    plan = packing.pack_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [round" in plan
+
+
 def test_many_sources_keep_their_proportions_in_each_window(spark):
     # Made-up documents of a token a word: 300 small sources, one of them tiny, beside one that holds two thirds.
     rows = [(i, " a" * 19, "large" if i % 3 else "tiny" if i % 3000 == 0 else f"s{i // 3 % 299}") for i in range(9000)]
