@@ -16,6 +16,7 @@ from ..operators import profiling as prof
 from ..operators.quantiles import exact_quantiles
 from ..plans import previous as prv
 from ..plans.feature_table import build_feature_table
+from ..session import materialize, run_folder
 from ..sources.tables import CREDIT_TABLES
 from .common import table, tables
 
@@ -219,7 +220,8 @@ def feature_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both passes are aggregates over the long form of the table, so the
     result is one row per column whatever the row count.
     """
-    wide = build_feature_table(tables(spark, tables_dir, CREDIT_TABLES))
+    # Written once: the statistics take several passes, and each would build the table again.
+    wide = materialize(build_feature_table(tables(spark, tables_dir, CREDIT_TABLES)), run_folder(spark, "feature-profile"))
     gaps = prof.missing_report(wide, "feature_table", only_missing=False)
     stats = prof.describe_numeric(wide, numeric_columns(wide))
     return gaps.join(stats, "column_name", "left").select(

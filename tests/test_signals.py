@@ -89,6 +89,13 @@ def test_late_shares_by_hand(spark):
     assert (row["q25"], row["median"], row["mean"]) == pytest.approx((0.075, 0.15, 0.2))
 
 
+def test_feature_table_profile_builds_the_table_once(spark, small_dir, monkeypatch):
+    read, report = [], signals.prof.missing_report
+    monkeypatch.setattr(signals.prof, "missing_report", lambda wide, *a, **k: read.extend(wide.inputFiles()) or report(wide, *a, **k))
+    signals.feature_table_profile(spark, small_dir)
+    assert read and not any("application" in file for file in read)
+
+
 def test_feature_table_profile_brute_force(spark, small_dir):
     got = signals.feature_table_profile(spark, small_dir).toPandas().set_index("column_name")
     wide = build_feature_table(tables(spark, small_dir, CREDIT_TABLES))
