@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlift.jobs import models
+from ledgerlift.ml import tuning
 from ledgerlift.ml.evaluation import auc_value, roc_auc
 from ledgerlift.ml.models import fit_model
 from ledgerlift.ml.preprocessing import FeatureSpec, class_weights, fit_medians, fit_preprocessor, fit_standardizer
@@ -220,3 +222,15 @@ def test_holdout_rows_are_scored_once(spark):
     n_train, n_test, train_auc, test_auc = holdout_scores(Model(), rows.where("id < 80"), rows.where("id >= 80"))
     assert (n_train, n_test, train_auc, test_auc) == (80, 20, 1.0, None)
     assert scored.value == 100
+
+
+def test_variants_with_the_same_features_are_prepared_once(spark, small_dir, monkeypatch):
+    prepared, prepare = [], tuning.fit_preprocessor
+    monkeypatch.setattr(tuning, "fit_preprocessor", lambda *a, **k: prepared.append(a) or prepare(*a, **k))
+    for family in ("random_forest", "gradient_boosting"):
+        monkeypatch.setitem(tuning.BASELINE_PARAMS, family, {"n_estimators": 2, "max_depth": 2})
+    rows = models.compare_variants(spark, small_dir).collect()
+    assert len(prepared) == 3
+    assert {tuple(r)[:4] for r in rows} == set(models.VARIANTS)
+    sizes = {tuple(r)[1:3]: r["n_features"] for r in rows}
+    assert sizes["app", True] < sizes["app", False] < sizes["app_bureau", False]
