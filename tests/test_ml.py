@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.jobs import models
 from ledgerlift.ml import tuning
 from ledgerlift.ml.evaluation import auc_value, roc_auc
+from ledgerlift.ml.logistic import add_parts
 from ledgerlift.ml.models import fit_model
 from ledgerlift.ml.preprocessing import FeatureSpec, class_weights, fit_medians, fit_preprocessor, fit_standardizer
 from ledgerlift.ml.splits import stratified_folds, stratified_split, holdout_quotas
@@ -234,3 +237,14 @@ def test_variants_with_the_same_features_are_prepared_once(spark, small_dir, mon
     assert {tuple(r)[:4] for r in rows} == set(models.VARIANTS)
     sizes = {tuple(r)[1:3]: r["n_features"] for r in rows}
     assert sizes["app", True] < sizes["app", False] < sizes["app_bureau", False]
+
+
+def test_parts_of_a_fit_are_added_without_copies_of_all():
+    part = np.ones(1 << 17)
+    batch = pa.record_batch([pa.array([i % 2 for i in range(40)]), pa.array([part.tobytes()] * 40)], names=["fit", "curvature"])
+    tracemalloc.start()
+    total = add_parts(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(total) == [0, 1] and all((sums == 20).all() for sums, in total.values())
+    assert peak < 5 * part.nbytes
