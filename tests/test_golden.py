@@ -7,9 +7,11 @@ denominators and ties, and checks the exact expected numbers.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlift.functions.columns import sanitize_name, unique_clean_names
 from ledgerlift.ml.evaluation import auc_value
+from ledgerlift.operators.aggregation import aggregate_by_spec
 from ledgerlift.operators.cleaning import fit_cleaning
 from ledgerlift.operators.distributions import histogram
 from ledgerlift.operators.encoding import fit_vocabulary, one_hot
@@ -19,6 +21,7 @@ from ledgerlift.operators.quantiles import exact_quantiles
 from ledgerlift.plans import application as appl
 from ledgerlift.plans import bureau as bur
 from ledgerlift.plans import previous as prv
+from ledgerlift.sources.tables import CREDIT_TABLES, read_table
 
 
 def test_applicant_features(spark):
@@ -168,3 +171,22 @@ def test_auc_with_tie(spark):
     assert auc_value(df, "s", "y") == 0.875
     one_class = spark.createDataFrame([(1, 0.1), (1, 0.4)], "y int, s double")
     assert auc_value(one_class, "s", "y") is None
+
+
+def test_indicators_have_the_statistics_of_numbers(spark):
+    rows = spark.createDataFrame([(1, 0, 0, 1), (1, 1, 0, 1), (2, 1, 0, 1), (None, 1, 1, 1)], "k int, a int, b int, c int")
+    spec = {c: ["mean", "max", "min", "sum"] for c in "abc"}
+    plain, short = (aggregate_by_spec(rows, ["k"], spec, "X", indicators=names) for names in ((), spec))
+    assert short.dtypes == plain.dtypes
+    assert len(short.collect()) == 2 and sorted(short.collect()) == sorted(plain.collect())
+
+
+def test_client_rollups_deal_rows_by_client(spark, small_dir):
+    """A task then holds one wide row of partial results per client, not one per loan."""
+    t = {name: read_table(spark, small_dir, name) for name in CREDIT_TABLES}
+    credits = bur.bureau_credit_table(t["bureau"], t["bureau_balance"])
+    loans = prv.previous_loan_table(*(t[n] for n in ("previous_application", "installments_payments", "credit_card_balance", "pos_cash_balance")))
+    for rows in (credits, loans):
+        places = rows.select("SK_ID_CURR", F.spark_partition_id().alias("part")).distinct()
+        assert places.count() == places.select("SK_ID_CURR").distinct().count()
+        assert "RebalancePartitions" in rows._jdf.queryExecution().optimizedPlan().toString()
